@@ -1,0 +1,20 @@
+"""Join helpers that keep broadcasts behind a proven size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count we are willing to ship to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after counting at most ``max_rows + 1`` rows.
+
+    Beyond the bound the frame is returned as is, and Spark falls back to a
+    shuffled join (adaptive execution still splits skewed partitions).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
