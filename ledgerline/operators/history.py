@@ -37,6 +37,19 @@ HISTORY_ID = "_tf_id"
 MAX_EXTRACTS = 100_000
 
 
+def extract_times(rows: DataFrame, time_col: str = EXTRACTED_AT) -> list:
+    """The sorted distinct extract times (at most :data:`MAX_EXTRACTS` of them)."""
+    times = [r[0] for r in rows.select(time_col).distinct().limit(MAX_EXTRACTS + 1).collect() if r[0] is not None]
+    if len(times) > MAX_EXTRACTS:
+        raise ValueError(f"more than {MAX_EXTRACTS} extract times; not an extract log")
+    return sorted(times)
+
+
+def times_array(times: list):
+    """The extract times as one array literal, for lookups without a join."""
+    return F.array(*[F.lit(t).cast("timestamp_ntz") for t in times]) if times else F.array().cast("array<timestamp_ntz>")
+
+
 def extract_calendar(rows: DataFrame, time_col: str = EXTRACTED_AT) -> DataFrame:
     """One row per distinct extract time: its 0-based index and the previous and next time.
 
@@ -44,10 +57,7 @@ def extract_calendar(rows: DataFrame, time_col: str = EXTRACTED_AT) -> DataFrame
     broadcast, so joining them back never shuffles the large side on a column
     with only a handful of values.
     """
-    times = [r[0] for r in rows.select(time_col).distinct().limit(MAX_EXTRACTS + 1).collect() if r[0] is not None]
-    if len(times) > MAX_EXTRACTS:
-        raise ValueError(f"more than {MAX_EXTRACTS} extract times; not an extract log")
-    times.sort()
+    times = extract_times(rows, time_col)
     data = [
         (t, i, times[i - 1] if i > 0 else None, times[i + 1] if i + 1 < len(times) else None)
         for i, t in enumerate(times)
