@@ -107,3 +107,13 @@ FROM h
 
 
 SILVER_SQL = {spec.silver: silver_history_sql(spec) for spec in specs.SOURCES}
+SILVER_ADDRESS_SQL = SILVER_SQL["silver_address"]
+SILVER_CUSTOMER_SQL = SILVER_SQL["silver_customer"]
+SILVER_CUSTOMER_ADDRESS_SQL = SILVER_SQL["silver_customer_address"]
+SILVER_SALES_ORDER_HEADER_SQL = SILVER_SQL["silver_sales_order_header"]
+SILVER_SALES_ORDER_DETAIL_SQL = SILVER_SQL["silver_sales_order_detail"]
+SILVER_PRODUCT_SQL = SILVER_SQL["silver_product"]
+SILVER_PRODUCT_CATEGORY_SQL = SILVER_SQL["silver_product_category"]
+SILVER_PRODUCT_MODEL_SQL = SILVER_SQL["silver_product_model"]
+SILVER_PRODUCT_DESCRIPTION_SQL = SILVER_SQL["silver_product_description"]
+SILVER_MODEL_DESCRIPTION_SQL = SILVER_SQL["silver_model_description"]
