@@ -27,6 +27,10 @@ def conform(df: DataFrame, spec: SourceSpec, keep: tuple[str, ...] = (EXTRACTED_
     return df.select(*cols, *[F.col(k) for k in keep if k in df.columns])
 
 
+def _pick(struct_col: Column, fields: list[str]) -> Column:
+    return F.struct(*[struct_col.getField(f).alias(f) for f in fields])
+
+
 def differs(left: Column | str, right: Column | str, fields: list[str], null_safe: bool = True) -> Column:
     """True when any field differs between two structs of the same fields.
 
@@ -35,6 +39,10 @@ def differs(left: Column | str, right: Column | str, fields: list[str], null_saf
     """
     lft = F.col(left) if isinstance(left, str) else left
     rgt = F.col(right) if isinstance(right, str) else right
+    if null_safe:
+        # One struct comparison (NULL fields compare equal) keeps the plan small;
+        # a long OR of per-field tests makes the optimizer's constraint inference explode.
+        return ~_pick(lft, fields).eqNullSafe(_pick(rgt, fields))
     checks = []
     for f in fields:
         a, b = lft.getField(f), rgt.getField(f)
@@ -44,6 +52,10 @@ def differs(left: Column | str, right: Column | str, fields: list[str], null_saf
 
 def differs_cols(fields: list[str], left_prefix: str, right_prefix: str, null_safe: bool = True) -> Column:
     """As :func:`differs`, for flat columns named ``<prefix><field>``."""
+    if null_safe:
+        a = F.struct(*[F.col(f"{left_prefix}{f}").alias(f) for f in fields])
+        b = F.struct(*[F.col(f"{right_prefix}{f}").alias(f) for f in fields])
+        return ~a.eqNullSafe(b)
     checks = []
     for f in fields:
         a, b = F.col(f"{left_prefix}{f}"), F.col(f"{right_prefix}{f}")

@@ -165,7 +165,7 @@ def scd2_merge(
     open_rows = current(history)
     cur = open_rows.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in open_rows.columns if c not in keys], F.lit(True).alias("_in_old"))
     new = snapshot.select(*keys, *[F.col(v).alias(f"_n_{v}") for v in values], F.lit(True).alias("_in_new"))
-    j = cur.join(new, keys, "full_outer")
+    j = cur.join(new, keys, "full_outer").checkpoint()  # materialised once: both outputs read it, and the plan stays flat
     in_old = F.coalesce(F.col("_in_old"), F.lit(False))
     in_new = F.coalesce(F.col("_in_new"), F.lit(False))
     changed = in_old & in_new & differs_cols(values, "_o_", "_n_", null_safe)

@@ -41,6 +41,8 @@ class Loads:
     spark: SparkSession
     root: str
     latest_only: bool = False
+    at: object = None  # one extract time: the rows of that load only
+    first_load: object = None  # time of the warehouse's first load, when known
     _cache: dict = field(default_factory=dict)
 
     def load_time(self):
@@ -53,7 +55,10 @@ class Loads:
     def rows(self, name: str) -> DataFrame:
         if name not in self._cache:
             spec = specs.BY_NAME[name]
-            if self.latest_only:
+            if self.at is not None:
+                raw = read_landed(self.spark, self.root, spec).filter(F.col(EXTRACTED_AT) == F.lit(self.at).cast("timestamp_ntz"))
+                df = conform(raw.drop("landed_at").dropDuplicates(), spec).withColumnRenamed(EXTRACTED_AT, LOAD_TIME)
+            elif self.latest_only:
                 raw = latest_extract(read_landed(self.spark, self.root, spec))
                 df = conform(raw, spec).drop(EXTRACTED_AT).withColumn(LOAD_TIME, F.lit(self.load_time()).cast("timestamp_ntz"))
             else:
@@ -62,6 +67,8 @@ class Loads:
         return self._cache[name]
 
     def first_time(self, name: str):
+        if self.first_load is not None:
+            return self.first_load
         if self.latest_only:
             return self.load_time()
         key = f"_first_{name}"
@@ -70,48 +77,51 @@ class Loads:
         return self._cache[key]
 
 
-def _finish(staged: DataFrame, keys: list[str], values: list[str], id_col: str) -> DataFrame:
+def _finish(staged: DataFrame, keys: list[str], values: list[str], id_col: str, finish=None) -> DataFrame:
+    """Fold all loads (the default), or hand one load's staged rows to ``finish`` (an upsert)."""
+    if finish is not None:
+        return finish(staged, keys, values, id_col)
     folded = type1_fold(staged, keys, values, LOAD_TIME)
     return with_table_ids(folded, keys, id_col)
 
 
 # ---------------------------------------------------------------- dimensions
-def dim_customer(loads: Loads) -> DataFrame:
+def dim_customer(loads: Loads, finish=None) -> DataFrame:
     attrs = ["title", "first_name", "middle_name", "last_name", "suffix", "company_name", "sales_person",
              "email_address", "phone"]
     staged = loads.rows("customer").select(
         F.col("customer_id").alias("cust_customer_id"),
         *[text_or_unknown(a).alias(f"cust_{a}") for a in attrs], LOAD_TIME,
     )
-    dim = _finish(staged, ["cust_customer_id"], [f"cust_{a}" for a in attrs], "_tf_dim_customer_id")
+    dim = _finish(staged, ["cust_customer_id"], [f"cust_{a}" for a in attrs], "_tf_dim_customer_id", finish)
     return with_unknown(dim, "_tf_dim_customer_id", "cust_customer_id", loads.first_time("customer"))
 
 
 ADDRESS_ATTRS = ["address_line1", "address_line2", "city", "state_province", "country_region", "postal_code"]
 
 
-def dim_geography(loads: Loads) -> DataFrame:
+def dim_geography(loads: Loads, finish=None) -> DataFrame:
     names = ["geo_address_line_1", "geo_address_line_2", "geo_city", "geo_state_province", "geo_country_region",
              "geo_postal_code"]
     staged = loads.rows("address").select(
         F.col("address_id").alias("geo_address_id"),
         *[text_or_unknown(a).alias(n) for a, n in zip(ADDRESS_ATTRS, names)], LOAD_TIME,
     )
-    dim = _finish(staged, ["geo_address_id"], names, "_tf_dim_geography_id")
+    dim = _finish(staged, ["geo_address_id"], names, "_tf_dim_geography_id", finish)
     return with_unknown(dim, "_tf_dim_geography_id", "geo_address_id", loads.first_time("address"))
 
 
-def dim_address(loads: Loads) -> DataFrame:
+def dim_address(loads: Loads, finish=None) -> DataFrame:
     names = ["addr_line1", "addr_line2", "addr_city", "addr_state_province", "addr_country_region", "addr_postal_code"]
     staged = loads.rows("address").select(
         F.col("address_id").alias("addr_address_id"),
         *[text_or_unknown(a).alias(n) for a, n in zip(ADDRESS_ATTRS, names)], LOAD_TIME,
     )
-    dim = _finish(staged, ["addr_address_id"], names, "_tf_dim_address_id")
+    dim = _finish(staged, ["addr_address_id"], names, "_tf_dim_address_id", finish)
     return with_unknown(dim, "_tf_dim_address_id", "addr_address_id", loads.first_time("address"))
 
 
-def dim_order(loads: Loads) -> DataFrame:
+def dim_order(loads: Loads, finish=None) -> DataFrame:
     staged = loads.rows("order_header").select(
         F.col("sales_order_id").alias("order_order_id"),
         F.to_date("order_date").alias("order_date"),
@@ -127,7 +137,7 @@ def dim_order(loads: Loads) -> DataFrame:
         LOAD_TIME,
     )
     values = [c for c in staged.columns if c not in ("order_order_id", LOAD_TIME)]
-    dim = _finish(staged, ["order_order_id"], values, "_tf_dim_order_id")
+    dim = _finish(staged, ["order_order_id"], values, "_tf_dim_order_id", finish)
     return with_unknown(dim, "_tf_dim_order_id", "order_order_id", loads.first_time("order_header"))
 
 
@@ -180,17 +190,17 @@ def _product_staging(loads: Loads, with_parent: bool) -> DataFrame:
     )
 
 
-def dim_product(loads: Loads) -> DataFrame:
+def dim_product(loads: Loads, finish=None) -> DataFrame:
     staged = _product_staging(loads, with_parent=False)
     values = [c for c in staged.columns if c not in ("prod_product_id", LOAD_TIME)]
-    dim = _finish(staged, ["prod_product_id"], values, "_tf_dim_product_id")
+    dim = _finish(staged, ["prod_product_id"], values, "_tf_dim_product_id", finish)
     return with_unknown(dim, "_tf_dim_product_id", "prod_product_id", loads.first_time("product"))
 
 
-def dim_product_category(loads: Loads) -> DataFrame:
+def dim_product_category(loads: Loads, finish=None) -> DataFrame:
     staged = _product_staging(loads, with_parent=True)
     values = [c for c in staged.columns if c not in ("prod_product_id", LOAD_TIME)]
-    return _finish(staged, ["prod_product_id"], values, "_tf_dim_product_id")
+    return _finish(staged, ["prod_product_id"], values, "_tf_dim_product_id", finish)
 
 
 # ---------------------------------------------------------------- calendar
@@ -289,12 +299,12 @@ SALES_VALUES = ["_tf_dim_calendar_id", "_tf_dim_customer_id", "_tf_dim_geography
 LINE_KEYS = ["sales_order_id", "sales_order_detail_id"]
 
 
-def fact_sales(loads: Loads, customer: DataFrame, geography: DataFrame) -> DataFrame:
+def fact_sales(loads: Loads, customer: DataFrame, geography: DataFrame, finish=None) -> DataFrame:
     staged = _sales_staging(loads, customer, geography)
-    return _finish(staged, LINE_KEYS, SALES_VALUES, "_tf_fact_sales_id")
+    return _finish(staged, LINE_KEYS, SALES_VALUES, "_tf_fact_sales_id", finish)
 
 
-def fact_sales_detail(loads: Loads, dims: Dims) -> DataFrame:
+def fact_sales_detail(loads: Loads, dims: Dims, finish=None) -> DataFrame:
     staged = _sales_staging(loads, dims.customer, dims.geography)
     orders = _key_map(dims.order, "_tf_dim_order_id", "order_order_id").select(
         F.col("_nk").alias("sales_order_id"), F.col("_dk").alias("_order_key"))
@@ -307,12 +317,12 @@ def fact_sales_detail(loads: Loads, dims: Dims) -> DataFrame:
         .withColumn("_tf_dim_product_id", F.coalesce("_prod_key", F.lit(UNKNOWN_KEY)).cast("bigint"))
     )
     values = SALES_VALUES + ["_tf_dim_order_id", "_tf_dim_product_id"]
-    return _finish(staged, LINE_KEYS, values, "_tf_fact_sales_detail_id").select(
+    return _finish(staged, LINE_KEYS, values, "_tf_fact_sales_detail_id", finish).select(
         "_tf_fact_sales_detail_id", *LINE_KEYS, *SALES_VALUES, CREATED, UPDATED, "_tf_dim_order_id", "_tf_dim_product_id"
     )
 
 
-def fact_shipping(loads: Loads, order: DataFrame, address: DataFrame) -> DataFrame:
+def fact_shipping(loads: Loads, order: DataFrame, address: DataFrame, finish=None) -> DataFrame:
     orders = _key_map(order, "_tf_dim_order_id", "order_order_id").select(
         F.col("_nk").alias("sales_order_id"), F.col("_dk").alias("_tf_dim_order_id"))
     addr = _present_keys(loads.rows("address"), "address_id", _key_map(address, "_tf_dim_address_id", "addr_address_id"),
@@ -329,10 +339,10 @@ def fact_shipping(loads: Loads, order: DataFrame, address: DataFrame) -> DataFra
         F.datediff(F.to_date("ship_date"), F.to_date("order_date")).cast("int").alias("shipping_duration_days"),
     )
     values = [c for c in staged.columns if c not in ("sales_order_id", LOAD_TIME)]
-    return _finish(staged, ["sales_order_id"], values, "_tf_fact_shipping_id")
+    return _finish(staged, ["sales_order_id"], values, "_tf_fact_shipping_id", finish)
 
 
-def fact_product(loads: Loads, product: DataFrame) -> DataFrame:
+def fact_product(loads: Loads, product: DataFrame, finish=None) -> DataFrame:
     prod = _key_map(product, "_tf_dim_product_id", "prod_product_id")
     p = loads.rows("product").join(prod, F.col("product_id") == F.col("_nk"), "left")
     staged = p.select(
@@ -348,7 +358,7 @@ def fact_product(loads: Loads, product: DataFrame) -> DataFrame:
     keys = ["product_id", "_tf_dim_calendar_id"]
     values = ["_tf_dim_product_id", "product_standard_cost", "product_list_price", "product_weight",
               "product_inventory_quantity", "product_discontinued"]
-    return _finish(staged, keys, values, "_tf_fact_product_id").select(
+    return _finish(staged, keys, values, "_tf_fact_product_id", finish).select(
         "_tf_fact_product_id", "product_id", "_tf_dim_product_id", "_tf_dim_calendar_id", *values[1:], CREATED, UPDATED
     )
 
