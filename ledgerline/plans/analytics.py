@@ -19,7 +19,7 @@ from ledgerline.specs import EXTRACTED_AT
 
 def newest(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Newest extract of a source table, deduplicated, keeping ``extracted_at``."""
-    return latest_extract(read_landed(spark, root, specs.BY_NAME[name]))
+    return latest_extract(read_landed(spark, root, specs.BY_NAME[name]), specs.BY_NAME[name].keys)
 
 
 def _category_names(product: DataFrame, category: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def ingest_bronze(spark: SparkSession, landed_root: str, bronze_root: str) -> Da
     """Replace each bronze table with its source's newest extract; report rows written per table."""
     rows = []
     for spec in specs.SOURCES:
-        newest = latest_extract(read_landed(spark, landed_root, spec))
+        newest = latest_extract(read_landed(spark, landed_root, spec), spec.keys)
         t = newest.select(EXTRACTED_AT).limit(1).collect()
         written = write_table(newest.drop(EXTRACTED_AT), f"{bronze_root}/{spec.name}")
         rows.append((spec.name, t[0][0] if t else None, int(written.count())))

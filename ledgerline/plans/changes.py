@@ -210,8 +210,8 @@ def customer_at_order_time(lines: DataFrame, headers: DataFrame, customer_histor
 
 def run_sales_with_customer_at_order_time(spark: SparkSession, root: str) -> DataFrame:
     det, hdr = specs.ORDER_DETAIL, specs.ORDER_HEADER
-    lines = conform(latest_extract(read_landed(spark, root, det)), det)
-    headers = conform(latest_extract(read_landed(spark, root, hdr)), hdr)
+    lines = conform(latest_extract(read_landed(spark, root, det), det.keys), det)
+    headers = conform(latest_extract(read_landed(spark, root, hdr), hdr.keys), hdr)
     history = silver.build_silver(spark, root, specs.CUSTOMER)
     return customer_at_order_time(lines, headers, history)
 
@@ -231,8 +231,8 @@ def header_detail_reconciliation(headers: DataFrame, lines: DataFrame) -> DataFr
 
 
 def run_header_detail_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    headers = latest_extract(read_landed(spark, root, specs.ORDER_HEADER))
-    lines = latest_extract(read_landed(spark, root, specs.ORDER_DETAIL))
+    headers = latest_extract(read_landed(spark, root, specs.ORDER_HEADER), specs.ORDER_HEADER.keys)
+    lines = latest_extract(read_landed(spark, root, specs.ORDER_DETAIL), specs.ORDER_DETAIL.keys)
     return header_detail_reconciliation(headers, lines)
 
 

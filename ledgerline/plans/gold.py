@@ -30,7 +30,7 @@ from ledgerline.operators.history import CREATED, UPDATED, extract_times
 from ledgerline.operators.type1 import LOAD_TIME, UNKNOWN_KEY, type1_fold, with_table_ids, with_unknown
 from ledgerline.session import scratch_path
 from ledgerline.sources.files import write_table
-from ledgerline.sources.landed import read_all_extracts, read_landed, latest_extract
+from ledgerline.sources.landed import extract_rows, latest_extract, read_all_extracts, read_landed
 from ledgerline.specs import EXTRACTED_AT
 
 
@@ -57,9 +57,9 @@ class Loads:
             spec = specs.BY_NAME[name]
             if self.at is not None:
                 raw = read_landed(self.spark, self.root, spec).filter(F.col(EXTRACTED_AT) == F.lit(self.at).cast("timestamp_ntz"))
-                df = conform(raw.drop("landed_at").dropDuplicates(), spec).withColumnRenamed(EXTRACTED_AT, LOAD_TIME)
+                df = conform(extract_rows(raw, spec.keys), spec).withColumnRenamed(EXTRACTED_AT, LOAD_TIME)
             elif self.latest_only:
-                raw = latest_extract(read_landed(self.spark, self.root, spec))
+                raw = latest_extract(read_landed(self.spark, self.root, spec), spec.keys)
                 df = conform(raw, spec).drop(EXTRACTED_AT).withColumn(LOAD_TIME, F.lit(self.load_time()).cast("timestamp_ntz"))
             else:
                 df = conform(read_all_extracts(self.spark, self.root, spec), spec).withColumnRenamed(EXTRACTED_AT, LOAD_TIME)
@@ -410,3 +410,66 @@ def run_fact_shipping(spark: SparkSession, root: str) -> DataFrame:
 def run_fact_product(spark: SparkSession, root: str) -> DataFrame:
     loads = Loads(spark, root)
     return _write(spark, fact_product(loads, dim_product(loads)), "fact_product")
+
+
+# ---------------------------------------------------------------- reference SQL
+def type1_sql(staged: str, key: str, values: list[str], id_col: str, unknown: str | None, first_from: str) -> str:
+    """DuckDB text folding per-load rows ``staged`` (key, values, t) into a type-1 table with ids."""
+    lags = ", ".join(f"lag({v}) OVER w AS p_{v}" for v in values)
+    changed = " OR ".join(f"p_{v} IS DISTINCT FROM {v}" for v in values)
+    lasts = ", ".join(f"arg_max_null({v}, t) AS {v}" for v in values)
+    body = f"""
+WITH s AS ({staged}),
+l AS (SELECT *, row_number() OVER w AS rn, {lags} FROM s WINDOW w AS (PARTITION BY {key} ORDER BY t)),
+f AS (SELECT {key}, {lasts}, min(t) AS c, max(CASE WHEN rn > 1 AND ({changed}) THEN t END) AS u FROM l GROUP BY {key})
+SELECT row_number() OVER (ORDER BY c, {key}) AS {id_col}, {key}, {", ".join(values)}, c AS _tf_create_date,
+       coalesce(u, c) AS _tf_update_date FROM f"""
+    if unknown:
+        body += f"\nUNION ALL SELECT {unknown}, (SELECT min(extracted_at) FROM {first_from}), (SELECT min(extracted_at) FROM {first_from})"
+    return body
+
+
+_CUSTOMER_ATTRS = ["Title", "FirstName", "MiddleName", "LastName", "Suffix", "CompanyName", "SalesPerson", "EmailAddress", "Phone"]
+_CUSTOMER_NAMES = ["cust_title", "cust_first_name", "cust_middle_name", "cust_last_name", "cust_suffix", "cust_company_name",
+                   "cust_sales_person", "cust_email_address", "cust_phone"]
+DIM_CUSTOMER_SQL = type1_sql(
+    "SELECT CustomerID AS cust_customer_id, "
+    + ", ".join(f"coalesce({a}, 'N/A') AS {n}" for a, n in zip(_CUSTOMER_ATTRS, _CUSTOMER_NAMES))
+    + ", extracted_at AS t FROM (SELECT DISTINCT * EXCLUDE (landed_at) FROM src_customer)",
+    "cust_customer_id", _CUSTOMER_NAMES, "_tf_dim_customer_id",
+    "-9, 0, " + ", ".join("'N/A'" for _ in _CUSTOMER_NAMES), "src_customer",
+)
+
+_ADDRESS_ATTRS = ["AddressLine1", "AddressLine2", "City", "StateProvince", "CountryRegion", "PostalCode"]
+
+
+def _address_sql(prefix_key: str, names: list[str], id_col: str) -> str:
+    return type1_sql(
+        f"SELECT AddressID AS {prefix_key}, "
+        + ", ".join(f"coalesce({a}, 'N/A') AS {n}" for a, n in zip(_ADDRESS_ATTRS, names))
+        + ", extracted_at AS t FROM (SELECT DISTINCT * EXCLUDE (landed_at) FROM src_address)",
+        prefix_key, names, id_col, "-9, 0, " + ", ".join("'N/A'" for _ in names), "src_address",
+    )
+
+
+DIM_GEOGRAPHY_SQL = _address_sql(
+    "geo_address_id", ["geo_address_line_1", "geo_address_line_2", "geo_city", "geo_state_province", "geo_country_region",
+                       "geo_postal_code"], "_tf_dim_geography_id")
+DIM_ADDRESS_SQL = _address_sql(
+    "addr_address_id", ["addr_line1", "addr_line2", "addr_city", "addr_state_province", "addr_country_region",
+                        "addr_postal_code"], "_tf_dim_address_id")
+
+_ORDER_NAMES = ["order_date", "order_due_date", "order_ship_date", "order_status", "order_online_flag", "order_ship_method",
+                "order_tax_amount", "order_freight", "order_subtotal", "order_total_due"]
+DIM_ORDER_SQL = type1_sql(
+    """SELECT SalesOrderID AS order_order_id, CAST(OrderDate AS DATE) AS order_date, CAST(DueDate AS DATE) AS order_due_date,
+       CAST(ShipDate AS DATE) AS order_ship_date, coalesce(CAST(Status AS VARCHAR), 'N/A') AS order_status,
+       coalesce(OnlineOrderFlag, false) AS order_online_flag, coalesce(ShipMethod, 'N/A') AS order_ship_method,
+       coalesce(CAST(round(TaxAmt, 2) AS DECIMAL(18,2)), 0) AS order_tax_amount,
+       coalesce(CAST(round(Freight, 2) AS DECIMAL(18,2)), 0) AS order_freight,
+       coalesce(CAST(round(SubTotal, 2) AS DECIMAL(18,2)), 0) AS order_subtotal,
+       coalesce(CAST(round(TotalDue, 2) AS DECIMAL(18,2)), 0) AS order_total_due,
+       extracted_at AS t FROM (SELECT DISTINCT * EXCLUDE (landed_at) FROM src_order_header)""",
+    "order_order_id", _ORDER_NAMES, "_tf_dim_order_id",
+    "-9, 0, NULL, NULL, NULL, 'N/A', NULL, 'N/A', 0, 0, 0, 0", "src_order_header",
+)

@@ -78,7 +78,7 @@ def initial_load(spark: SparkSession, landed_root: str, warehouse_root: str) ->
     loads = gold.Loads(spark, landed_root, latest_only=True)
     t = loads.load_time()
     for spec in specs.SOURCES:
-        write_table(latest_extract(read_landed(spark, landed_root, spec)).drop(EXTRACTED_AT), f"{warehouse_root}/bronze/{spec.name}")
+        write_table(latest_extract(read_landed(spark, landed_root, spec), spec.keys).drop(EXTRACTED_AT), f"{warehouse_root}/bronze/{spec.name}")
     silver = {}
     for spec in specs.SOURCES:
         rows = loads.rows(spec.name).withColumnRenamed(LOAD_TIME, EXTRACTED_AT)

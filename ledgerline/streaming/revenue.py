@@ -25,7 +25,7 @@ def revenue_as_of(spark: SparkSession, root: str, lines: DataFrame, t) -> DataFr
     at = F.lit(t).cast("timestamp_ntz")
 
     def extract(spec):
-        return extract_rows(read_landed(spark, root, spec).filter(F.col(EXTRACTED_AT) == at)).drop(EXTRACTED_AT)
+        return extract_rows(read_landed(spark, root, spec).filter(F.col(EXTRACTED_AT) == at), spec.keys).drop(EXTRACTED_AT)
 
     out = revenue_by_category(lines.drop(EXTRACTED_AT), extract(specs.ORDER_HEADER), extract(specs.PRODUCT),
                               extract(specs.PRODUCT_CATEGORY))
