@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,19 @@ from ledgerline.specs import EXTRACTED_AT, SourceSpec, snake_case
 UNKNOWN_TEXT = "N/A"
 
 
+def ntz(value) -> Column:
+    """A TIMESTAMP_NTZ literal built from text, so no session or process time zone shifts it."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat()
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def conform(df: DataFrame, spec: SourceSpec, keep: tuple[str, ...] = (EXTRACTED_AT,)) -> DataFrame:
     """Rename source columns to snake_case and cast them to the declared types.
 
@@ -77,6 +91,19 @@ def amount_or_zero(c: Column | str, dtype: str = "decimal(18,2)", scale: int | N
     return F.coalesce(col.try_cast(dtype), F.lit(0).cast(dtype))
 
 
+def cast_or(c: Column | str, dtype: str, default) -> Column:
+    """Cast with a default: NULL or an uncastable value becomes ``default`` (dates may keep NULL by passing None)."""
+    col = F.col(c) if isinstance(c, str) else c
+    if default is None:
+        return col.try_cast(dtype)
+    return F.coalesce(col.try_cast(dtype), F.lit(default).cast(dtype))
+
+
+def trim_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Strip leading and trailing spaces from the given text columns."""
+    return df.withColumns({c: F.trim(F.col(c)) for c in cols})
+
+
 def date_key(c: Column | str) -> Column:
     """yyyymmdd as an int; NULL stays NULL."""
     col = F.col(c) if isinstance(c, str) else c

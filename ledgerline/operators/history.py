@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.columns import differs, differs_cols
+from ledgerline.functions.columns import differs, differs_cols, ntz
 from ledgerline.operators.keys import assign_keys, max_key
 from ledgerline.specs import EXTRACTED_AT
 
@@ -47,7 +47,7 @@ def extract_times(rows: DataFrame, time_col: str = EXTRACTED_AT) -> list:
 
 def times_array(times: list):
     """The extract times as one array literal, for lookups without a join."""
-    return F.array(*[F.lit(t).cast("timestamp_ntz") for t in times]) if times else F.array().cast("array<timestamp_ntz>")
+    return F.array(*[ntz(t) for t in times]) if times else F.array().cast("array<timestamp_ntz>")
 
 
 def extract_calendar(rows: DataFrame, time_col: str = EXTRACTED_AT) -> DataFrame:
@@ -126,7 +126,7 @@ def versions_of(history: DataFrame, key_col: str, wanted: list) -> DataFrame:
 
 def as_of(history: DataFrame, when: dt.datetime) -> DataFrame:
     """The version of each key whose interval contains ``when``."""
-    ts = F.lit(when).cast("timestamp_ntz")
+    ts = ntz(when)
     return history.filter((F.col(VALID_FROM) <= ts) & (F.col(VALID_TO).isNull() | (ts < F.col(VALID_TO))))
 
 
@@ -160,7 +160,7 @@ def scd2_merge(
     if dup or snapshot.filter(" OR ".join(f"`{k}` IS NULL" for k in keys) or "false").limit(1).count():
         raise ValueError("snapshot keys must be unique and not NULL")
 
-    ts = F.lit(load_ts).cast("timestamp_ntz")
+    ts = ntz(load_ts)
     closed = history.filter(F.col(VALID_TO).isNotNull())
     open_rows = current(history)
     cur = open_rows.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in open_rows.columns if c not in keys], F.lit(True).alias("_in_old"))

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import differs, differs_cols
+from ledgerline.functions.columns import differs, differs_cols, ntz
 from ledgerline.operators.history import CREATED, UPDATED
 from ledgerline.operators.keys import assign_keys, max_key
 
@@ -63,7 +63,7 @@ def scd1_upsert(
     The unknown member (negative key) never takes part in the match and is
     carried over as is.  New rows take ids above the highest in use, in key order.
     """
-    ts = F.lit(load_ts).cast("timestamp_ntz")
+    ts = ntz(load_ts)
     unknown = target.filter(F.col(id_col) < 0)
     real = target.filter(F.col(id_col) >= 0)
     old = real.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in real.columns if c not in keys], F.lit(True).alias("_in_old"))
@@ -92,7 +92,7 @@ def scd1_upsert(
 def unknown_row(template: DataFrame, id_col: str, natural_key: str, stamp, overrides: dict | None = None) -> DataFrame:
     """The unknown member: key -9, natural key 0, text 'N/A', numbers 0, dates and flags NULL."""
     spark = template.sparkSession
-    ts = F.lit(stamp).cast("timestamp_ntz")
+    ts = ntz(stamp)
     overrides = overrides or {}
     cols = []
     for f in template.schema.fields:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import specs
+from ledgerline.functions.columns import ntz
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.sources.landed import latest_extract, read_landed
 from ledgerline.specs import EXTRACTED_AT
@@ -108,7 +109,7 @@ def customer_order_summary(header: DataFrame, customer: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum("TotalDue").cast("decimal(29,4)").alias("total_due"),
     )
     known = customer.select("CustomerID", F.lit(True).alias("_known")).distinct()
-    extract_day = F.to_date(F.lit(header.agg(F.max(EXTRACTED_AT)).first()[0]))
+    extract_day = F.to_date(ntz(header.agg(F.max(EXTRACTED_AT)).first()[0]))
     return per.join(known, "CustomerID", "left").select(
         F.col("CustomerID").alias("customer_id"), F.coalesce("_known", F.lit(False)).alias("in_customer_table"),
         "first_order_date", "last_order_date", "orders", "total_due",

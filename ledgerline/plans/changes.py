@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import specs
-from ledgerline.functions.columns import conform, differs_cols
+from ledgerline.functions.columns import conform, differs_cols, ntz
 from ledgerline.operators.history import (
     VALID_FROM, VALID_TO, as_of, extract_calendar, extract_times, times_array, versions_of,
 )
@@ -190,7 +190,7 @@ def customer_at_order_time(lines: DataFrame, headers: DataFrame, customer_histor
     first_from = F.min(VALID_FROM).over(Window.partitionBy("customer_id"))
     versions = customer_history.select(
         F.col("customer_id").alias("_cid"),
-        F.when(F.col(VALID_FROM) == first_from, F.lit(dt.datetime(1, 1, 1)).cast("timestamp_ntz"))
+        F.when(F.col(VALID_FROM) == first_from, ntz(dt.datetime(1, 1, 1)))
         .otherwise(F.col(VALID_FROM)).alias("_eff_from"),
         F.col(VALID_FROM).alias("customer_version_from"),
         F.col(VALID_TO).alias("_to"), "company_name", "email_address",

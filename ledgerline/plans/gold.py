@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import specs
-from ledgerline.functions.columns import amount_or_zero, conform, date_key, text_or_unknown
+from ledgerline.functions.columns import amount_or_zero, conform, date_key, ntz, text_or_unknown
 from ledgerline.operators.history import CREATED, UPDATED, extract_times
 from ledgerline.operators.type1 import LOAD_TIME, UNKNOWN_KEY, type1_fold, with_table_ids, with_unknown
 from ledgerline.session import scratch_path
@@ -56,11 +56,11 @@ class Loads:
         if name not in self._cache:
             spec = specs.BY_NAME[name]
             if self.at is not None:
-                raw = read_landed(self.spark, self.root, spec).filter(F.col(EXTRACTED_AT) == F.lit(self.at).cast("timestamp_ntz"))
+                raw = read_landed(self.spark, self.root, spec).filter(F.col(EXTRACTED_AT) == ntz(self.at))
                 df = conform(extract_rows(raw, spec.keys), spec).withColumnRenamed(EXTRACTED_AT, LOAD_TIME)
             elif self.latest_only:
                 raw = latest_extract(read_landed(self.spark, self.root, spec), spec.keys)
-                df = conform(raw, spec).drop(EXTRACTED_AT).withColumn(LOAD_TIME, F.lit(self.load_time()).cast("timestamp_ntz"))
+                df = conform(raw, spec).drop(EXTRACTED_AT).withColumn(LOAD_TIME, ntz(self.load_time()))
             else:
                 df = conform(read_all_extracts(self.spark, self.root, spec), spec).withColumnRenamed(EXTRACTED_AT, LOAD_TIME)
             self._cache[name] = df
@@ -214,7 +214,7 @@ def dim_calendar(spark: SparkSession, load_ts, start: dt.date = dt.date(2000, 1,
     """
     n_days = (end - start).days + 1
     d = F.date_add(F.lit(start), F.col("id").cast("int"))
-    ts = F.lit(load_ts).cast("timestamp_ntz")
+    ts = ntz(load_ts)
     days = spark.range(n_days).select(d.alias("cal_date"))
     c = F.col("cal_date")
     week_start = F.date_sub(c, F.weekday(c))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import specs
-from ledgerline.functions.columns import conform
+from ledgerline.functions.columns import conform, ntz
 from ledgerline.operators.history import current, extract_times, scd2_merge, with_history_ids, scd2_from_extracts
 from ledgerline.operators.type1 import LOAD_TIME, scd1_upsert
 from ledgerline.plans import gold
@@ -148,7 +148,7 @@ def apply_load(spark: SparkSession, landed_root: str, warehouse_root: str, t, nu
         snap = loads.rows(spec.name).drop(LOAD_TIME)
         old = prev(spec.silver)
         if old is None:
-            rows = snap.withColumn(EXTRACTED_AT, F.lit(t).cast("timestamp_ntz"))
+            rows = snap.withColumn(EXTRACTED_AT, ntz(t))
             new = with_history_ids(scd2_from_extracts(rows, spec.silver_keys, spec.silver_values), spec.silver_keys)
         else:
             new = scd2_merge(old, snap, spec.silver_keys, spec.silver_values, t)

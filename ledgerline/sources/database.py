@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import ntz
 from ledgerline.specs import EXTRACTED_AT, LANDED_AT
 
 DEFAULT_EXCLUDED = ("ErrorLog", "BuildVersion")
@@ -94,12 +95,12 @@ def ingest_database(
             bounds = key_bounds(spark, conn, qualified, column)
             if bounds:
                 part = Partitioning(column, bounds[0], bounds[1] + 1, num_partitions)
-        df = read_jdbc(spark, conn, qualified, part).withColumn(EXTRACTED_AT, F.lit(when).cast("timestamp_ntz"))
+        df = read_jdbc(spark, conn, qualified, part).withColumn(EXTRACTED_AT, ntz(when))
         landed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        df = df.withColumn(LANDED_AT, F.lit(landed).cast("timestamp_ntz"))
+        df = df.withColumn(LANDED_AT, ntz(landed))
         df.write.mode("append").parquet(f"{dest_root.rstrip('/')}/src_{snake(table)}.parquet")
         report.append((table, spark.read.parquet(f"{dest_root.rstrip('/')}/src_{snake(table)}.parquet")
-                       .filter(F.col(EXTRACTED_AT) == F.lit(when).cast("timestamp_ntz")).count()))
+                       .filter(F.col(EXTRACTED_AT) == ntz(when)).count()))
     return spark.createDataFrame(report, "table_name string, row_count bigint")
 
 

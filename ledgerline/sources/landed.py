@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import ntz
 from ledgerline.specs import EXTRACTED_AT, LANDED_AT, SourceSpec
 
 
@@ -52,7 +53,7 @@ def latest_extract(landed: DataFrame, keys: tuple[str, ...] | list[str] | None =
     newest = latest_extract_time(landed)
     if newest is None:
         return extract_rows(landed.limit(0), keys)
-    return extract_rows(landed.filter(F.col(EXTRACTED_AT) == F.lit(newest)), keys)
+    return extract_rows(landed.filter(F.col(EXTRACTED_AT) == ntz(newest)), keys)
 
 
 def read_all_extracts(spark: SparkSession, root: str, spec: SourceSpec) -> DataFrame:

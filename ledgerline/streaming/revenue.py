@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import specs
+from ledgerline.functions.columns import ntz
 from ledgerline.plans.reports import revenue_by_category
 from ledgerline.session import scratch_path
 from ledgerline.sources.landed import extract_rows, read_landed
@@ -22,7 +23,7 @@ SPEC = specs.ORDER_DETAIL
 
 
 def revenue_as_of(spark: SparkSession, root: str, lines: DataFrame, t) -> DataFrame:
-    at = F.lit(t).cast("timestamp_ntz")
+    at = ntz(t)
 
     def extract(spec):
         return extract_rows(read_landed(spark, root, spec).filter(F.col(EXTRACTED_AT) == at), spec.keys).drop(EXTRACTED_AT)
@@ -44,7 +45,7 @@ def stream_revenue(spark: SparkSession, root: str, state_dir: str, max_files_per
             shown["t"] = None
         if newest is None or (shown["t"] is not None and newest <= shown["t"]):
             return  # a late, older extract changes nothing
-        lines = stored.filter(F.col(EXTRACTED_AT) == F.lit(newest))
+        lines = stored.filter(F.col(EXTRACTED_AT) == ntz(newest))
         revenue_as_of(spark, root, lines, newest).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
         spark.createDataFrame([(batch_id, newest)], "batch_id long, extracted_at timestamp_ntz").write.mode("overwrite").parquet(
             f"{table}/_current")
