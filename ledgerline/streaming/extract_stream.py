@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sources.landed import extract_rows, landed_path
-from ledgerline.specs import SourceSpec
+from ledgerline.specs import EXTRACTED_AT, SourceSpec
 
 
 def read_landed_stream(spark: SparkSession, root: str, spec: SourceSpec, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,15 +52,20 @@ def run_extract_stream(
     root: str,
     spec: SourceSpec,
     state_dir: str,
-    rebuild: Callable[[DataFrame, int], None],
+    rebuild: Callable[[DataFrame, list, int], None],
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Consume every landed file available now, storing each batch and rebuilding the result after it."""
+    """Consume every landed file available now, storing each batch and updating the result after it.
+
+    ``rebuild(stored, batch_times, batch_id)`` receives every row stored so far
+    and the extract times present in this batch.
+    """
     store = f"{state_dir}/store"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store_batch(batch, batch_id, store)
-        rebuild(read_store(spark, spec, store), batch_id)
+        times = sorted(r[0] for r in batch.select(EXTRACTED_AT).distinct().collect() if r[0] is not None)
+        rebuild(read_store(spark, spec, store), times, batch_id)
 
     query = (
         read_landed_stream(spark, root, spec, max_files_per_trigger)
@@ -70,3 +75,26 @@ def run_extract_stream(
         .start()
     )
     query.awaitTermination()
+
+
+POINTER_SCHEMA = "batch_id long, max_t timestamp_ntz"
+
+
+def read_pointer(spark: SparkSession, table: str):
+    """(batch id, newest extract time) of the result version currently published, or None."""
+    try:
+        return spark.read.schema(POINTER_SCHEMA).parquet(f"{table}/_current").first()
+    except Exception:  # nothing published yet
+        return None
+
+
+def publish_version(spark: SparkSession, table: str, df: DataFrame, batch_id: int, max_t) -> DataFrame:
+    """Write a result version, then switch the pointer to it (the pointer write is the commit)."""
+    df.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+    spark.createDataFrame([(batch_id, max_t)], POINTER_SCHEMA).write.mode("overwrite").parquet(f"{table}/_current")
+    return spark.read.parquet(f"{table}/v={batch_id}")
+
+
+def read_published(spark: SparkSession, table: str) -> DataFrame:
+    pointer = read_pointer(spark, table)
+    return spark.read.parquet(f"{table}/v={pointer.batch_id}")

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import specs
-from ledgerline.functions.columns import conform
+from ledgerline.functions.columns import conform, ntz
 from ledgerline.plans.changes import PRESENT_NEW, classify, consecutive
 from ledgerline.session import scratch_path
 from ledgerline.specs import EXTRACTED_AT
-from ledgerline.streaming.extract_stream import run_extract_stream
+from ledgerline.streaming.extract_stream import publish_version, read_pointer, read_published, run_extract_stream
 
 SPEC = specs.ORDER_DETAIL
 
@@ -33,15 +33,29 @@ def line_changes(rows: DataFrame) -> DataFrame:
 
 
 def stream_line_changes(spark: SparkSession, root: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the stream until the landed input is consumed; return the change feed.
+
+    A batch of extracts newer than all stored ones only appends their changes
+    (pairs with the previous extract); anything else rebuilds the whole feed.
+    """
     table = f"{state_dir}/feed"
 
-    def rebuild(stored: DataFrame, batch_id: int) -> None:
-        line_changes(conform(stored, SPEC)).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{table}/_current")
+    def rebuild(stored: DataFrame, times: list, batch_id: int) -> None:
+        if not times:
+            return
+        rows = conform(stored, SPEC)
+        pointer = read_pointer(spark, table)
+        if pointer is not None and pointer.max_t is not None and times[0] > pointer.max_t:
+            window = rows.filter(F.col(EXTRACTED_AT).isin([pointer.max_t, *times]))
+            added = line_changes(window).filter(F.col(EXTRACTED_AT) > ntz(pointer.max_t))
+            feed = spark.read.parquet(f"{table}/v={pointer.batch_id}").unionByName(added)
+            publish_version(spark, table, feed, batch_id, times[-1])
+            return
+        newest = rows.agg(F.max(EXTRACTED_AT)).first()[0]
+        publish_version(spark, table, line_changes(rows), batch_id, newest)
 
     run_extract_stream(spark, root, SPEC, state_dir, rebuild, max_files_per_trigger)
-    current = spark.read.parquet(f"{table}/_current").first()[0]
-    return spark.read.parquet(f"{table}/v={current}")
+    return read_published(spark, table)
 
 
 def run_stream_order_line_changes(spark: SparkSession, root: str) -> DataFrame:

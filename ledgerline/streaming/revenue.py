@@ -17,7 +17,7 @@ from ledgerline.plans.reports import revenue_by_category
 from ledgerline.session import scratch_path
 from ledgerline.sources.landed import extract_rows, read_landed
 from ledgerline.specs import EXTRACTED_AT
-from ledgerline.streaming.extract_stream import run_extract_stream
+from ledgerline.streaming.extract_stream import publish_version, read_pointer, read_published, run_extract_stream
 
 SPEC = specs.ORDER_DETAIL
 
@@ -34,25 +34,21 @@ def revenue_as_of(spark: SparkSession, root: str, lines: DataFrame, t) -> DataFr
 
 
 def stream_revenue(spark: SparkSession, root: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the stream until the landed input is consumed; return the figures of the newest extract."""
     table = f"{state_dir}/revenue"
-    shown = {"t": None}
 
-    def rebuild(stored: DataFrame, batch_id: int) -> None:
+    def rebuild(stored: DataFrame, times: list, batch_id: int) -> None:
+        pointer = read_pointer(spark, table)
         newest = stored.agg(F.max(EXTRACTED_AT)).first()[0]
-        try:
-            shown["t"] = spark.read.parquet(f"{table}/_current").first()[1]
-        except Exception:  # first figures
-            shown["t"] = None
-        if newest is None or (shown["t"] is not None and newest <= shown["t"]):
+        if newest is None or (pointer is not None and newest < pointer.max_t):
             return  # a late, older extract changes nothing
+        if pointer is not None and newest == pointer.max_t and newest not in times:
+            return  # nothing new for the newest extract
         lines = stored.filter(F.col(EXTRACTED_AT) == ntz(newest))
-        revenue_as_of(spark, root, lines, newest).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-        spark.createDataFrame([(batch_id, newest)], "batch_id long, extracted_at timestamp_ntz").write.mode("overwrite").parquet(
-            f"{table}/_current")
+        publish_version(spark, table, revenue_as_of(spark, root, lines, newest), batch_id, newest)
 
     run_extract_stream(spark, root, SPEC, state_dir, rebuild, max_files_per_trigger)
-    current = spark.read.parquet(f"{table}/_current").first()[0]
-    return spark.read.parquet(f"{table}/v={current}")
+    return read_published(spark, table)
 
 
 def run_stream_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:

@@ -36,6 +36,19 @@ def test_history_stream_with_late_extract_and_restart(spark, tiny, workdir):
     assert sorted(rows_of(again)) == sorted(rows_of(bulk))
 
 
+def test_history_stream_in_order_batches_merge_incrementally(spark, tiny, workdir):
+    spec = specs.ORDER_HEADER
+    landed = _split_landing(spark, tiny, f"{workdir}/landed_in_order", spec, [0, 1, 2, 3])
+    out = order_history.maintain_order_history(spark, landed, f"{workdir}/state2", max_files_per_trigger=1)
+    assert sorted(rows_of(out)) == sorted(rows_of(silver.build_silver(spark, tiny, spec)))
+
+
+def test_line_change_feed_in_batches(spark, tiny, workdir):
+    landed = _split_landing(spark, tiny, f"{workdir}/landed_lines", specs.ORDER_DETAIL, [0, 2, 1, 3])
+    out = order_line_changes.stream_line_changes(spark, landed, f"{workdir}/feed2", max_files_per_trigger=1)
+    assert_same(out, tiny, order_line_changes.ORDER_LINE_CHANGES_SQL)
+
+
 def test_line_change_feed_matches_sql(spark, tiny, workdir):
     out = order_line_changes.stream_line_changes(spark, tiny, f"{workdir}/feed")
     assert_same(out, tiny, order_line_changes.ORDER_LINE_CHANGES_SQL)
