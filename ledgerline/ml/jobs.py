@@ -111,22 +111,17 @@ def run_ml_tune(spark: SparkSession, root: str, n_trials: int = 100, seed: int =
     return TR.tune(read_train(spark, root), n_trials=n_trials, seed=seed)
 
 
-def refit_best(spark: SparkSession, train: DataFrame, trials: DataFrame, registry: str, name: str = registry.MODEL_NAME) -> DataFrame:
+def refit_best(spark: SparkSession, train: DataFrame, trials: DataFrame, registry_path: str, name: str = registry.MODEL_NAME) -> DataFrame:
     """Refit the best trial on all rows and register it as the next version with its run facts."""
     best = trials.filter("is_best").first()
     params = TR.effective_params(best.asDict(), train.count())
     model = TR.fit_model(train, **params)
     facts = dict(
         max_depth=best.max_depth, min_split_fraction=best.min_split_fraction, min_leaf_fraction=best.min_leaf_fraction,
-        cv_accuracy=best.cv_accuracy, tag=registry.TAG if hasattr(registry, "TAG") else None,
+        cv_accuracy=best.cv_accuracy, tag=registry.TAG,
         input_columns=",".join(c for c in train.columns if c != FE.LABEL), output_column=FE.LABEL,
     )
-    return registry_register(spark, model, registry, name, facts)
-
-
-def registry_register(spark, model, root, name, facts):
-    facts = {**facts, "tag": registry.TAG}
-    return registry.register(spark, model, root, name, facts)
+    return registry.register(spark, model, registry_path, name, facts)
 
 
 def run_ml_refit_best(spark: SparkSession, root: str, trials: DataFrame | None = None, n_trials: int = 100) -> DataFrame:
@@ -143,13 +138,11 @@ def run_ml_tune_and_register(spark: SparkSession, root: str, n_trials: int = 100
 
 
 def _saved_model(spark: SparkSession, root: str, version: int | None = None):
+    """The registered model (latest version by default); an empty registry first gets a tuned model."""
     reg = registry_root(spark)
     if not registry.versions(spark, reg, registry.MODEL_NAME):
         train = read_train(spark, root)
-        trials = spark.createDataFrame(
-            [(1, 3, 1e-6, 1e-6, None, True)],
-            "trial int, max_depth int, min_split_fraction double, min_leaf_fraction double, cv_accuracy double, is_best boolean")
-        refit_best(spark, train, trials, reg)
+        refit_best(spark, train, TR.tune(train, n_trials=10), reg)
     return registry.load(spark, reg, registry.MODEL_NAME, version)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.columns import differs, differs_cols, ntz
-from ledgerline.operators.keys import assign_keys, max_key
+from ledgerline.operators.keys import assign_keys
 from ledgerline.specs import EXTRACTED_AT
 
 VALID_FROM = "_tf_valid_from"
@@ -142,6 +142,7 @@ def scd2_merge(
     load_ts: dt.datetime,
     null_safe: bool = True,
     close_missing: bool = True,
+    validate: bool = True,
 ) -> DataFrame:
     """Apply one full snapshot to a history at ``load_ts``.
 
@@ -151,14 +152,22 @@ def scd2_merge(
     the snapshot are closed, new keys open a version.  New versions take ids
     above the highest in use, in key order.  A ``load_ts`` older than the
     history's newest stamp is refused; re-applying the newest snapshot
-    changes nothing.
+    changes nothing.  ``validate`` checks that snapshot keys are unique and
+    not NULL (one shuffle of the snapshot); callers whose snapshot is
+    deduplicated on the key by construction can skip it.
     """
-    newest = latest_stamp(history)
+    stats = history.agg(
+        F.greatest(F.max(VALID_FROM), F.max(VALID_TO)).alias("newest"),
+        F.max(F.when(F.col(HISTORY_ID) > 0, F.col(HISTORY_ID))).alias("top"),
+    ).first()
+    newest, top_id = stats["newest"], int(stats["top"] or 0)
     if newest is not None and load_ts < newest:
         raise ValueError(f"load time {load_ts} is older than the history's latest stamp {newest}")
-    dup = snapshot.groupBy(*keys).count().filter("count > 1").limit(1).collect()
-    if dup or snapshot.filter(" OR ".join(f"`{k}` IS NULL" for k in keys) or "false").limit(1).count():
-        raise ValueError("snapshot keys must be unique and not NULL")
+    if validate:
+        null_key = " OR ".join(f"`{k}` IS NULL" for k in keys)
+        bad = snapshot.groupBy(*keys).count().filter(f"count > 1 OR {null_key}").limit(1).collect()
+        if bad:
+            raise ValueError("snapshot keys must be unique and not NULL")
 
     ts = ntz(load_ts)
     closed = history.filter(F.col(VALID_TO).isNotNull())
@@ -189,9 +198,6 @@ def scd2_merge(
         ts.alias(CREATED),
         ts.alias(UPDATED),
     )
-    opened = assign_keys(opened, list(keys), HISTORY_ID, max_key(history, HISTORY_ID))
+    opened = assign_keys(opened, list(keys), HISTORY_ID, top_id)
     return closed.unionByName(kept).unionByName(opened.select(*old_cols))
 
-
-def empty_history(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

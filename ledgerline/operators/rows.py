@@ -6,8 +6,6 @@ DataFrame; callers write it to a new location (see ``sources.files.write_table``
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +48,3 @@ def lookup_key(facts: DataFrame, on: str, dim: DataFrame, dim_natural: str, dim_
     out = facts.join(keys, F.col(on) == F.col("_lk_nat"), "left")
     return out.withColumn(as_col, F.coalesce(F.col("_lk_key"), F.lit(unknown)).cast("bigint")).drop("_lk_nat", "_lk_key")
 
-
-def any_of(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conds, F.lit(False))

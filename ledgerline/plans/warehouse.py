@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import specs
-from ledgerline.functions.columns import conform, ntz
-from ledgerline.operators.history import current, extract_times, scd2_merge, with_history_ids, scd2_from_extracts
+from ledgerline.functions.columns import ntz
+from ledgerline.operators.history import extract_times, scd2_from_extracts, scd2_merge, with_history_ids
 from ledgerline.operators.type1 import LOAD_TIME, scd1_upsert
 from ledgerline.plans import gold
 from ledgerline.session import scratch_path
 from ledgerline.sources.files import write_table
 from ledgerline.sources.landed import latest_extract, read_landed
-from ledgerline.specs import EXTRACTED_AT, LANDED_AT
+from ledgerline.specs import EXTRACTED_AT
 
 GOLD_TABLES = ["dim_calendar", "dim_geography", "dim_customer", "dim_address", "dim_order", "dim_product",
                "dim_product_category", "fact_sales", "fact_sales_detail", "fact_shipping", "fact_product"]
@@ -151,7 +151,8 @@ def apply_load(spark: SparkSession, landed_root: str, warehouse_root: str, t, nu
             rows = snap.withColumn(EXTRACTED_AT, ntz(t))
             new = with_history_ids(scd2_from_extracts(rows, spec.silver_keys, spec.silver_values), spec.silver_keys)
         else:
-            new = scd2_merge(old, snap, spec.silver_keys, spec.silver_values, t)
+            # the snapshot is deduplicated on its key, so it needs no second uniqueness pass
+            new = scd2_merge(old, snap, spec.silver_keys, spec.silver_values, t, validate=False)
         write_table(new, f"{out}/{spec.silver}")
 
     def finish_for(name):
@@ -227,6 +228,3 @@ def load_tables(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame
 def run_warehouse_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     return incremental_load(spark, root, scratch_path(spark, "warehouse"))
 
-
-def current_rows(history: DataFrame) -> DataFrame:
-    return current(history)

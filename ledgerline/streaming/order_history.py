@@ -43,7 +43,7 @@ def maintain_order_history(spark: SparkSession, root: str, state_dir: str, max_f
             try:
                 for t in times:
                     snap = rows.filter(F.col(EXTRACTED_AT) == ntz(t)).drop(EXTRACTED_AT)
-                    history = scd2_merge(history, snap, SPEC.silver_keys, SPEC.silver_values, t).checkpoint()
+                    history = scd2_merge(history, snap, SPEC.silver_keys, SPEC.silver_values, t, validate=False).checkpoint()
                 publish_version(spark, table, history, batch_id, times[-1])
             finally:
                 spark.conf.set(key, before)

@@ -1,7 +1,7 @@
 import math
 
 import pytest
-from oracle import assert_same, duck, rows_of
+from oracle import assert_same, duck
 from pyspark.sql import functions as F
 
 from ledgerline.plans import analytics as A

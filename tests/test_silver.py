@@ -5,7 +5,7 @@ from oracle import assert_same, rows_of
 from pyspark.sql import functions as F
 
 from ledgerline import specs
-from ledgerline.operators.history import current, scd2_merge, with_history_ids
+from ledgerline.operators.history import current, scd2_merge
 from ledgerline.plans import silver
 
 

@@ -1,7 +1,6 @@
 import os
 
 from oracle import assert_same, rows_of
-from pyspark.sql import functions as F
 
 from ledgerline import specs
 from ledgerline.plans import silver
