@@ -473,3 +473,45 @@ DIM_ORDER_SQL = type1_sql(
     "order_order_id", _ORDER_NAMES, "_tf_dim_order_id",
     "-9, 0, NULL, NULL, NULL, 'N/A', NULL, 'N/A', 0, 0, 0, 0", "src_order_header",
 )
+
+_DATE_KEY = "CAST(year({c}) * 10000 + month({c}) * 100 + day({c}) AS INTEGER)"
+
+FACT_SALES_SQL = type1_sql(
+    f"""SELECT d.SalesOrderID AS sales_order_id, d.SalesOrderDetailID AS sales_order_detail_id,
+       {_DATE_KEY.format(c="h.OrderDate")} AS _tf_dim_calendar_id,
+       coalesce(c._tf_dim_customer_id, -9) AS _tf_dim_customer_id, coalesce(g._tf_dim_geography_id, -9) AS _tf_dim_geography_id,
+       coalesce(d.OrderQty, 0) AS sales_order_qty, coalesce(d.UnitPrice, 0) AS sales_unit_price,
+       coalesce(d.UnitPriceDiscount, 0) AS sales_unit_price_discount, coalesce(d.LineTotal, 0) AS sales_line_total,
+       d.extracted_at AS t
+FROM (SELECT DISTINCT * EXCLUDE (landed_at) FROM src_order_detail) d
+LEFT JOIN (SELECT DISTINCT * EXCLUDE (landed_at) FROM src_order_header) h
+  ON h.SalesOrderID = d.SalesOrderID AND h.extracted_at = d.extracted_at
+LEFT JOIN (SELECT DISTINCT CustomerID, extracted_at FROM src_customer) pc
+  ON pc.CustomerID = h.CustomerID AND pc.extracted_at = d.extracted_at
+LEFT JOIN ({DIM_CUSTOMER_SQL}) c ON c.cust_customer_id = pc.CustomerID AND c._tf_dim_customer_id <> -9
+LEFT JOIN (SELECT DISTINCT AddressID, extracted_at FROM src_address) pg
+  ON pg.AddressID = h.BillToAddressID AND pg.extracted_at = d.extracted_at
+LEFT JOIN ({DIM_GEOGRAPHY_SQL}) g ON g.geo_address_id = pg.AddressID AND g._tf_dim_geography_id <> -9""",
+    "sales_order_id, sales_order_detail_id",
+    ["_tf_dim_calendar_id", "_tf_dim_customer_id", "_tf_dim_geography_id", "sales_order_qty", "sales_unit_price",
+     "sales_unit_price_discount", "sales_line_total"],
+    "_tf_fact_sales_id", None, "src_order_detail",
+)
+
+FACT_SHIPPING_SQL = type1_sql(
+    f"""SELECT h.SalesOrderID AS sales_order_id, o._tf_dim_order_id AS _tf_dim_order_id,
+       coalesce(a._tf_dim_address_id, -9) AS _tf_dim_address_id, {_DATE_KEY.format(c="h.ShipDate")} AS _tf_dim_calendar_id,
+       h.Freight AS shipping_freight, h.TaxAmt AS shipping_tax_amount,
+       CAST(coalesce(h.Freight + h.TaxAmt, 0) AS DECIMAL(19,4)) AS shipping_total,
+       CAST(date_diff('day', CAST(h.OrderDate AS DATE), CAST(h.ShipDate AS DATE)) AS INTEGER) AS shipping_duration_days,
+       h.extracted_at AS t
+FROM (SELECT DISTINCT * EXCLUDE (landed_at) FROM src_order_header) h
+LEFT JOIN ({DIM_ORDER_SQL}) o ON o.order_order_id = h.SalesOrderID AND o._tf_dim_order_id <> -9
+LEFT JOIN (SELECT DISTINCT AddressID, extracted_at FROM src_address) pa
+  ON pa.AddressID = h.ShipToAddressID AND pa.extracted_at = h.extracted_at
+LEFT JOIN ({DIM_ADDRESS_SQL}) a ON a.addr_address_id = pa.AddressID AND a._tf_dim_address_id <> -9""",
+    "sales_order_id",
+    ["_tf_dim_order_id", "_tf_dim_address_id", "_tf_dim_calendar_id", "shipping_freight", "shipping_tax_amount",
+     "shipping_total", "shipping_duration_days"],
+    "_tf_fact_shipping_id", None, "src_order_header",
+)

@@ -9,7 +9,9 @@ from ledgerline.plans import gold
     (gold.run_dim_geography, gold.DIM_GEOGRAPHY_SQL),
     (gold.run_dim_address, gold.DIM_ADDRESS_SQL),
     (gold.run_dim_order, gold.DIM_ORDER_SQL),
-], ids=["customer", "geography", "address", "order"])
+    (gold.run_fact_sales, gold.FACT_SALES_SQL),
+    (gold.run_fact_shipping, gold.FACT_SHIPPING_SQL),
+], ids=["customer", "geography", "address", "order", "fact_sales", "fact_shipping"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_dimensions_match_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
