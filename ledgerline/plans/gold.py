@@ -515,3 +515,88 @@ LEFT JOIN ({DIM_ADDRESS_SQL}) a ON a.addr_address_id = pa.AddressID AND a._tf_di
      "shipping_total", "shipping_duration_days"],
     "_tf_fact_shipping_id", None, "src_order_header",
 )
+
+
+def _product_staging_sql(with_parent: bool) -> str:
+    ex = "(SELECT DISTINCT * EXCLUDE (landed_at) FROM {t})"
+    cats = ("coalesce(pc.Name, 'N/A') AS prod_category_name_l1, coalesce(c.Name, 'N/A') AS prod_category_name_l2"
+            if with_parent else "coalesce(c.Name, 'N/A') AS prod_category_name")
+    parent = (f"LEFT JOIN {ex.format(t='src_product_category')} pc "
+              "ON pc.ProductCategoryID = c.ParentProductCategoryID AND pc.extracted_at = p.extracted_at" if with_parent else "")
+    return f"""SELECT p.ProductID AS prod_product_id, coalesce(p.Name, 'N/A') AS prod_name,
+       coalesce(p.ProductNumber, 'N/A') AS prod_product_number, coalesce(p.Color, 'N/A') AS prod_color,
+       coalesce(p.Size, 'N/A') AS prod_size,
+       coalesce(CAST(round(p.StandardCost, 2) AS DECIMAL(18,2)), 0) AS prod_standard_cost,
+       coalesce(CAST(round(p.ListPrice, 2) AS DECIMAL(18,2)), 0) AS prod_list_price,
+       coalesce(CAST(round(p.Weight, 2) AS DECIMAL(18,2)), 0) AS prod_weight,
+       coalesce(m.Name, 'N/A') AS prod_model_name, {cats},
+       coalesce(hex(p.ThumbNailPhoto), 'N/A') AS prod_thumbnail_photo, coalesce(pd.Description, 'N/A') AS prod_description,
+       p.extracted_at AS t
+FROM {ex.format(t='src_product')} p
+JOIN (SELECT ProductModelID, extracted_at, min(ProductDescriptionID) AS desc_id FROM {ex.format(t='src_model_description')}
+      WHERE trim(Culture) = 'en' GROUP BY ALL) b ON b.ProductModelID = p.ProductModelID AND b.extracted_at = p.extracted_at
+LEFT JOIN {ex.format(t='src_product_model')} m ON m.ProductModelID = p.ProductModelID AND m.extracted_at = p.extracted_at
+LEFT JOIN {ex.format(t='src_product_category')} c ON c.ProductCategoryID = p.ProductCategoryID AND c.extracted_at = p.extracted_at
+{parent}
+LEFT JOIN {ex.format(t='src_product_description')} pd ON pd.ProductDescriptionID = b.desc_id AND pd.extracted_at = p.extracted_at"""
+
+
+_PRODUCT_VALUES = ["prod_name", "prod_product_number", "prod_color", "prod_size", "prod_standard_cost", "prod_list_price",
+                   "prod_weight", "prod_model_name"]
+DIM_PRODUCT_SQL = type1_sql(
+    _product_staging_sql(False), "prod_product_id",
+    _PRODUCT_VALUES + ["prod_category_name", "prod_thumbnail_photo", "prod_description"], "_tf_dim_product_id",
+    "-9, 0, 'N/A', 'N/A', 'N/A', 'N/A', 0, 0, 0, 'N/A', 'N/A', 'N/A', 'N/A'", "src_product",
+)
+DIM_PRODUCT_CATEGORY_SQL = type1_sql(
+    _product_staging_sql(True), "prod_product_id",
+    _PRODUCT_VALUES + ["prod_category_name_l1", "prod_category_name_l2", "prod_thumbnail_photo", "prod_description"],
+    "_tf_dim_product_id", None, "src_product",
+)
+
+FACT_PRODUCT_SQL = "SELECT _tf_fact_product_id, product_id, _tf_dim_product_id, _tf_dim_calendar_id, product_standard_cost, " \
+    "product_list_price, product_weight, product_inventory_quantity, product_discontinued, _tf_create_date, _tf_update_date FROM (" \
+    + type1_sql(
+        f"""SELECT p.ProductID AS product_id, {_DATE_KEY.format(c="p.ModifiedDate")} AS _tf_dim_calendar_id,
+       CASE WHEN dp._tf_create_date <= p.extracted_at THEN dp._tf_dim_product_id ELSE -9 END AS _tf_dim_product_id,
+       coalesce(p.StandardCost, 0) AS product_standard_cost, coalesce(p.ListPrice, 0) AS product_list_price,
+       CAST(coalesce(p.Weight, 0) AS DECIMAL(19,4)) AS product_weight, CAST(NULL AS INTEGER) AS product_inventory_quantity,
+       p.DiscontinuedDate IS NOT NULL AS product_discontinued, p.extracted_at AS t
+FROM (SELECT DISTINCT * EXCLUDE (landed_at) FROM src_product) p
+LEFT JOIN ({DIM_PRODUCT_SQL}) dp ON dp.prod_product_id = p.ProductID AND dp._tf_dim_product_id <> -9""",
+        "product_id, _tf_dim_calendar_id",
+        ["_tf_dim_product_id", "product_standard_cost", "product_list_price", "product_weight", "product_inventory_quantity",
+         "product_discontinued"],
+        "_tf_fact_product_id", None, "src_product",
+    ) + ")"
+
+FACT_SALES_DETAIL_SQL = "SELECT _tf_fact_sales_detail_id, sales_order_id, sales_order_detail_id, _tf_dim_calendar_id, " \
+    "_tf_dim_customer_id, _tf_dim_geography_id, sales_order_qty, sales_unit_price, sales_unit_price_discount, sales_line_total, " \
+    "_tf_create_date, _tf_update_date, _tf_dim_order_id, _tf_dim_product_id FROM (" + type1_sql(
+    f"""SELECT d.SalesOrderID AS sales_order_id, d.SalesOrderDetailID AS sales_order_detail_id,
+       {_DATE_KEY.format(c="h.OrderDate")} AS _tf_dim_calendar_id,
+       coalesce(c._tf_dim_customer_id, -9) AS _tf_dim_customer_id, coalesce(g._tf_dim_geography_id, -9) AS _tf_dim_geography_id,
+       coalesce(d.OrderQty, 0) AS sales_order_qty, coalesce(d.UnitPrice, 0) AS sales_unit_price,
+       coalesce(d.UnitPriceDiscount, 0) AS sales_unit_price_discount, coalesce(d.LineTotal, 0) AS sales_line_total,
+       CASE WHEN h.SalesOrderID IS NULL THEN -9 ELSE o._tf_dim_order_id END AS _tf_dim_order_id,
+       coalesce(dp._tf_dim_product_id, -9) AS _tf_dim_product_id,
+       d.extracted_at AS t
+FROM (SELECT DISTINCT * EXCLUDE (landed_at) FROM src_order_detail) d
+LEFT JOIN (SELECT DISTINCT * EXCLUDE (landed_at) FROM src_order_header) h
+  ON h.SalesOrderID = d.SalesOrderID AND h.extracted_at = d.extracted_at
+LEFT JOIN (SELECT DISTINCT CustomerID, extracted_at FROM src_customer) pc
+  ON pc.CustomerID = h.CustomerID AND pc.extracted_at = d.extracted_at
+LEFT JOIN ({DIM_CUSTOMER_SQL}) c ON c.cust_customer_id = pc.CustomerID AND c._tf_dim_customer_id <> -9
+LEFT JOIN (SELECT DISTINCT AddressID, extracted_at FROM src_address) pg
+  ON pg.AddressID = h.BillToAddressID AND pg.extracted_at = d.extracted_at
+LEFT JOIN ({DIM_GEOGRAPHY_SQL}) g ON g.geo_address_id = pg.AddressID AND g._tf_dim_geography_id <> -9
+LEFT JOIN ({DIM_ORDER_SQL}) o ON o.order_order_id = d.SalesOrderID AND o._tf_dim_order_id <> -9
+LEFT JOIN (SELECT DISTINCT ProductID, extracted_at FROM src_product) pp
+  ON pp.ProductID = d.ProductID AND pp.extracted_at = d.extracted_at
+LEFT JOIN ({DIM_PRODUCT_SQL}) dp ON dp.prod_product_id = pp.ProductID AND dp._tf_dim_product_id <> -9
+  AND dp._tf_create_date <= d.extracted_at""",
+    "sales_order_id, sales_order_detail_id",
+    ["_tf_dim_calendar_id", "_tf_dim_customer_id", "_tf_dim_geography_id", "sales_order_qty", "sales_unit_price",
+     "sales_unit_price_discount", "sales_line_total", "_tf_dim_order_id", "_tf_dim_product_id"],
+    "_tf_fact_sales_detail_id", None, "src_order_detail",
+) + ")"

@@ -11,7 +11,12 @@ from ledgerline.plans import gold
     (gold.run_dim_order, gold.DIM_ORDER_SQL),
     (gold.run_fact_sales, gold.FACT_SALES_SQL),
     (gold.run_fact_shipping, gold.FACT_SHIPPING_SQL),
-], ids=["customer", "geography", "address", "order", "fact_sales", "fact_shipping"])
+    (gold.run_dim_product, gold.DIM_PRODUCT_SQL),
+    (gold.run_dim_product_category, gold.DIM_PRODUCT_CATEGORY_SQL),
+    (gold.run_fact_product, gold.FACT_PRODUCT_SQL),
+    (gold.run_fact_sales_detail, gold.FACT_SALES_DETAIL_SQL),
+], ids=["customer", "geography", "address", "order", "fact_sales", "fact_shipping", "product", "product_category",
+        "fact_product", "fact_sales_detail"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_dimensions_match_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
