@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ledgerline import specs
 from ledgerline.plans.gold import dim_calendar
-from ledgerline.session import scratch_path
+from ledgerline.session import run_concurrently, scratch_path
 from ledgerline.sources.files import write_table
 from ledgerline.sources.landed import latest_extract, landed_path, read_landed
 from ledgerline.specs import EXTRACTED_AT, LANDING_COLUMNS
@@ -81,20 +81,33 @@ def init_layers(spark: SparkSession, landed_root: str, warehouse_root: str, rese
     Returns the column catalogue: layer, table, column, position, type.
     """
     schemas = layer_schemas(spark, landed_root)
-    rows = []
+    created = {}
     for layer, tables in schemas.items():
         if reset:
             spark.sql(f"DROP DATABASE IF EXISTS {layer} CASCADE")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{warehouse_root}/{layer}'")
         for name, schema in tables.items():
-            location = f"{warehouse_root}/{layer}/{name}"
             if reset or not spark.catalog.tableExists(f"{layer}.{name}"):
-                empty = spark.createDataFrame([], schema)
-                mode = "overwrite" if reset else "ignore"
-                empty.write.mode(mode).parquet(location)
+                created[(layer, name)] = schema
+
+    def make(layer: str, name: str, schema: T.StructType):
+        def write():
+            location = f"{warehouse_root}/{layer}/{name}"
+            spark.createDataFrame([], schema).write.mode("overwrite" if reset else "ignore").parquet(location)
+        return write
+
+    # empty tables are independent small jobs: write them concurrently
+    run_concurrently({key: make(*key, schema) for key, schema in created.items()})
+    rows = []
+    for layer, tables in schemas.items():
+        for name, schema in tables.items():
+            if (layer, name) in created:
                 spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-                spark.catalog.createTable(f"{layer}.{name}", path=location, source="parquet", schema=schema)
-            for i, f in enumerate(spark.table(f"{layer}.{name}").schema.fields):
+                spark.catalog.createTable(f"{layer}.{name}", path=f"{warehouse_root}/{layer}/{name}", source="parquet",
+                                          schema=schema)
+            else:
+                schema = spark.table(f"{layer}.{name}").schema
+            for i, f in enumerate(schema.fields):
                 rows.append((layer, name, f.name, i + 1, f.dataType.simpleString()))
     return spark.createDataFrame(rows, "layer string, table_name string, column_name string, position int, data_type string")
 

@@ -43,6 +43,7 @@ class Loads:
     latest_only: bool = False
     at: object = None  # one extract time: the rows of that load only
     first_load: object = None  # time of the warehouse's first load, when known
+    snapshots: dict | None = None  # source name -> one already materialised extract (bronze), loaded at ``at``
     _cache: dict = field(default_factory=dict)
 
     def load_time(self):
@@ -55,7 +56,9 @@ class Loads:
     def rows(self, name: str) -> DataFrame:
         if name not in self._cache:
             spec = specs.BY_NAME[name]
-            if self.at is not None:
+            if self.snapshots is not None:
+                df = conform(self.snapshots[name], spec, keep=()).withColumn(LOAD_TIME, ntz(self.at))
+            elif self.at is not None:
                 raw = read_landed(self.spark, self.root, spec).filter(F.col(EXTRACTED_AT) == ntz(self.at))
                 df = conform(extract_rows(raw, spec.keys), spec).withColumnRenamed(EXTRACTED_AT, LOAD_TIME)
             elif self.latest_only:

@@ -26,7 +26,8 @@ from ledgerline.functions.columns import ntz
 from ledgerline.operators.history import extract_times, scd2_from_extracts, scd2_merge, with_history_ids
 from ledgerline.operators.type1 import LOAD_TIME, scd1_upsert
 from ledgerline.plans import gold
-from ledgerline.session import scratch_path
+from ledgerline.plans.bronze import init_layers
+from ledgerline.session import run_concurrently, scratch_path
 from ledgerline.sources.files import write_table
 from ledgerline.sources.landed import latest_extract, read_landed
 from ledgerline.specs import EXTRACTED_AT
@@ -75,28 +76,49 @@ def _write_all(root: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def initial_load(spark: SparkSession, landed_root: str, warehouse_root: str) -> DataFrame:
     """Build bronze, silver and gold from empty out of the newest extracts, as one load."""
-    loads = gold.Loads(spark, landed_root, latest_only=True)
-    t = loads.load_time()
-    for spec in specs.SOURCES:
-        write_table(latest_extract(read_landed(spark, landed_root, spec), spec.keys).drop(EXTRACTED_AT), f"{warehouse_root}/bronze/{spec.name}")
-    silver = {}
+    init_layers(spark, landed_root, warehouse_root, reset=True)  # empty typed tables at the same locations
+    t = gold.Loads(spark, landed_root, latest_only=True).load_time()
+
+    def bronze_copy(spec):
+        newest = latest_extract(read_landed(spark, landed_root, spec), spec.keys).drop(EXTRACTED_AT)
+        return lambda: write_table(newest, f"{warehouse_root}/bronze/{spec.name}")
+
+    bronze = run_concurrently({spec.name: bronze_copy(spec) for spec in specs.SOURCES})
+    # Every later step reads the written bronze copies: the landed tables are scanned and deduplicated once.
+    loads = gold.Loads(spark, landed_root, at=t, first_load=t, snapshots=bronze)
     for spec in specs.SOURCES:
-        rows = loads.rows(spec.name).withColumnRenamed(LOAD_TIME, EXTRACTED_AT)
-        history = with_history_ids(scd2_from_extracts(rows, spec.silver_keys, spec.silver_values), spec.silver_keys)
-        silver[spec.silver] = write_table(history, f"{warehouse_root}/silver/{spec.silver}")
-    dims_out, _ = _gold(loads)
-    dims_out = _write_all(f"{warehouse_root}/gold", dims_out)
+        loads.rows(spec.name)  # build the shared row definitions before threads use them
+
+    def silver_build(spec):
+        def build():
+            rows = loads.rows(spec.name).withColumnRenamed(LOAD_TIME, EXTRACTED_AT)
+            history = with_history_ids(scd2_from_extracts(rows, spec.silver_keys, spec.silver_values), spec.silver_keys)
+            return write_table(history, f"{warehouse_root}/silver/{spec.silver}")
+        return build
+
+    silver = run_concurrently({spec.silver: silver_build(spec) for spec in specs.SOURCES})
+    dim_builds = {
+        "dim_geography": gold.dim_geography, "dim_customer": gold.dim_customer, "dim_address": gold.dim_address,
+        "dim_order": gold.dim_order, "dim_product": gold.dim_product, "dim_product_category": gold.dim_product_category,
+    }
+    dims_out = run_concurrently({n: (lambda n=n, build=build: write_table(build(loads), f"{warehouse_root}/gold/{n}"))
+                                 for n, build in dim_builds.items()})
     dims = gold.Dims(dims_out["dim_customer"], dims_out["dim_geography"], dims_out["dim_address"], dims_out["dim_order"],
                      dims_out["dim_product"])
-    facts = _write_all(f"{warehouse_root}/gold", {
-        "fact_sales": gold.fact_sales(loads, dims.customer, dims.geography),
-        "fact_sales_detail": gold.fact_sales_detail(loads, dims),
-        "fact_shipping": gold.fact_shipping(loads, dims.order, dims.address),
-        "fact_product": gold.fact_product(loads, dims.product),
-    })
+    fact_builds = {
+        "fact_sales": lambda: gold.fact_sales(loads, dims.customer, dims.geography),
+        "fact_sales_detail": lambda: gold.fact_sales_detail(loads, dims),
+        "fact_shipping": lambda: gold.fact_shipping(loads, dims.order, dims.address),
+        "fact_product": lambda: gold.fact_product(loads, dims.product),
+    }
+    facts = run_concurrently({n: (lambda n=n, build=build: write_table(build(), f"{warehouse_root}/gold/{n}"))
+                              for n, build in fact_builds.items()})
     calendar = write_table(gold.dim_calendar(spark, t), f"{warehouse_root}/gold/dim_calendar")
     _check_star(dims_out, facts)
     tables = {**silver, "dim_calendar": calendar, **dims_out, **facts}
+    for layer, names in (("bronze", [s.name for s in specs.SOURCES]), ("silver", list(silver)), ("gold", GOLD_TABLES)):
+        for name in names:
+            spark.catalog.refreshTable(f"{layer}.{name}")
     return _counts(spark, {n: tables[n] for n in TABLES})
 
 
