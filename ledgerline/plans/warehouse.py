@@ -52,28 +52,6 @@ def check_resolvable(fact: DataFrame, column: str, dim: DataFrame, dim_key: str,
         raise ValueError(f"{name}.{column} points at no row of its dimension")
 
 
-def _gold(loads: gold.Loads, finish_for=None) -> dict[str, DataFrame]:
-    """Dimensions, then facts; ``finish_for(name)`` gives each table's upsert, or None to fold all loads."""
-    f = finish_for or (lambda name: None)
-    dims = gold.Dims(
-        customer=gold.dim_customer(loads, f("dim_customer")),
-        geography=gold.dim_geography(loads, f("dim_geography")),
-        address=gold.dim_address(loads, f("dim_address")),
-        order=gold.dim_order(loads, f("dim_order")),
-        product=gold.dim_product(loads, f("dim_product")),
-    )
-    out = {
-        "dim_geography": dims.geography, "dim_customer": dims.customer, "dim_address": dims.address,
-        "dim_order": dims.order, "dim_product": dims.product,
-        "dim_product_category": gold.dim_product_category(loads, f("dim_product_category")),
-    }
-    return out, dims
-
-
-def _write_all(root: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: write_table(df, f"{root}/{name}") for name, df in tables.items()}
-
-
 def initial_load(spark: SparkSession, landed_root: str, warehouse_root: str) -> DataFrame:
     """Build bronze, silver and gold from empty out of the newest extracts, as one load."""
     init_layers(spark, landed_root, warehouse_root, reset=True)  # empty typed tables at the same locations
@@ -167,15 +145,22 @@ def apply_load(spark: SparkSession, landed_root: str, warehouse_root: str, t, nu
         return spark.read.parquet(f"{previous}/{name}") if previous else None
 
     for spec in specs.SOURCES:
-        snap = loads.rows(spec.name).drop(LOAD_TIME)
-        old = prev(spec.silver)
-        if old is None:
-            rows = snap.withColumn(EXTRACTED_AT, ntz(t))
-            new = with_history_ids(scd2_from_extracts(rows, spec.silver_keys, spec.silver_values), spec.silver_keys)
-        else:
-            # the snapshot is deduplicated on its key, so it needs no second uniqueness pass
-            new = scd2_merge(old, snap, spec.silver_keys, spec.silver_values, t, validate=False)
-        write_table(new, f"{out}/{spec.silver}")
+        loads.rows(spec.name)  # build the shared row definitions before threads use them
+
+    def silver_load(spec):
+        def run():
+            snap = loads.rows(spec.name).drop(LOAD_TIME)
+            old = prev(spec.silver)
+            if old is None:
+                rows = snap.withColumn(EXTRACTED_AT, ntz(t))
+                new = with_history_ids(scd2_from_extracts(rows, spec.silver_keys, spec.silver_values), spec.silver_keys)
+            else:
+                # the snapshot is deduplicated on its key, so it needs no second uniqueness pass
+                new = scd2_merge(old, snap, spec.silver_keys, spec.silver_values, t, validate=False)
+            write_table(new, f"{out}/{spec.silver}")
+        return run
+
+    run_concurrently({spec.silver: silver_load(spec) for spec in specs.SOURCES})
 
     def finish_for(name):
         old = prev(name)
@@ -186,16 +171,22 @@ def apply_load(spark: SparkSession, landed_root: str, warehouse_root: str, t, nu
             return scd1_upsert(old, staged.drop(LOAD_TIME), keys, values, id_col, t)
         return upsert
 
-    dims_out, _ = _gold(loads, finish_for)
-    dims_out = _write_all(out, dims_out)
+    dim_builds = {
+        "dim_geography": gold.dim_geography, "dim_customer": gold.dim_customer, "dim_address": gold.dim_address,
+        "dim_order": gold.dim_order, "dim_product": gold.dim_product, "dim_product_category": gold.dim_product_category,
+    }
+    dims_out = run_concurrently({
+        n: (lambda n=n, build=build: write_table(build(loads, finish_for(n)), f"{out}/{n}")) for n, build in dim_builds.items()
+    })
     dims = gold.Dims(dims_out["dim_customer"], dims_out["dim_geography"], dims_out["dim_address"], dims_out["dim_order"],
                      dims_out["dim_product"])
-    _write_all(out, {
-        "fact_sales": gold.fact_sales(loads, dims.customer, dims.geography, finish_for("fact_sales")),
-        "fact_sales_detail": gold.fact_sales_detail(loads, dims, finish_for("fact_sales_detail")),
-        "fact_shipping": gold.fact_shipping(loads, dims.order, dims.address, finish_for("fact_shipping")),
-        "fact_product": gold.fact_product(loads, dims.product, finish_for("fact_product")),
-    })
+    fact_builds = {
+        "fact_sales": lambda: gold.fact_sales(loads, dims.customer, dims.geography, finish_for("fact_sales")),
+        "fact_sales_detail": lambda: gold.fact_sales_detail(loads, dims, finish_for("fact_sales_detail")),
+        "fact_shipping": lambda: gold.fact_shipping(loads, dims.order, dims.address, finish_for("fact_shipping")),
+        "fact_product": lambda: gold.fact_product(loads, dims.product, finish_for("fact_product")),
+    }
+    run_concurrently({n: (lambda n=n, build=build: write_table(build(), f"{out}/{n}")) for n, build in fact_builds.items()})
     cal = prev("dim_calendar")
     write_table(cal if cal is not None else gold.dim_calendar(spark, first_load), f"{out}/dim_calendar")
 
