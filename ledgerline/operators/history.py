@@ -50,14 +50,14 @@ def times_array(times: list):
     return F.array(*[ntz(t) for t in times]) if times else F.array().cast("array<timestamp_ntz>")
 
 
-def extract_calendar(rows: DataFrame, time_col: str = EXTRACTED_AT) -> DataFrame:
+def extract_calendar(rows: DataFrame, time_col: str = EXTRACTED_AT, times: list | None = None) -> DataFrame:
     """One row per distinct extract time: its 0-based index and the previous and next time.
 
     The distinct times (bounded by :data:`MAX_EXTRACTS`) are gathered once and
     broadcast, so joining them back never shuffles the large side on a column
     with only a handful of values.
     """
-    times = extract_times(rows, time_col)
+    times = sorted(times) if times is not None else extract_times(rows, time_col)
     data = [
         (t, i, times[i - 1] if i > 0 else None, times[i + 1] if i + 1 < len(times) else None)
         for i, t in enumerate(times)
@@ -72,14 +72,18 @@ def extract_calendar(rows: DataFrame, time_col: str = EXTRACTED_AT) -> DataFrame
 
 
 def scd2_from_extracts(
-    rows: DataFrame, keys: list[str], values: list[str], time_col: str = EXTRACTED_AT, null_safe: bool = True
+    rows: DataFrame, keys: list[str], values: list[str], time_col: str = EXTRACTED_AT, null_safe: bool = True,
+    times: list | None = None,
 ) -> DataFrame:
     """Versions of every key over all extracts in ``rows`` (one row per key and extract).
 
     A version is a maximal run of consecutive extracts holding the key with
-    equal values.  Returns keys, values and the four ``_tf_`` stamps.
+    equal values.  Returns keys, values and the four ``_tf_`` stamps.  The
+    extract times are those present in ``rows`` unless ``times`` lists them:
+    an extract with no rows at all (which closes every version, as merging an
+    empty snapshot does) can only be known that way.
     """
-    cal = extract_calendar(rows, time_col)
+    cal = extract_calendar(rows, time_col, times)
     w = Window.partitionBy(*keys).orderBy("_idx")
     staged = rows.join(cal, time_col).withColumn("_vals", F.struct(*values))
     prev_idx = F.lag("_idx").over(w)
