@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline import specs
 from ledgerline.functions.columns import ntz
 from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.plans import gold
 from ledgerline.sources.landed import latest_extract, read_landed
 from ledgerline.specs import EXTRACTED_AT
 
@@ -260,3 +261,33 @@ def category_hierarchy_paths(category: DataFrame, max_steps: int | None = None)
 
 def run_category_hierarchy_paths(spark: SparkSession, root: str) -> DataFrame:
     return category_hierarchy_paths(newest(spark, root, "product_category"))
+
+
+# ---------------------------------------------------------------- customer lifetime value (star schema)
+def customer_lifetime_value(fact_sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Per customer member of the star: orders, lines, revenue, first and last order day, active months.
+
+    Built from the sales fact after all loads, so deleted lines that gold keeps
+    still count, and lines whose customer was unresolved land on the unknown
+    member (natural key 0).  The fact is aggregated per dimension key before
+    the join, so the house account's many lines never meet in one join task.
+    """
+    per_key = fact_sales.groupBy("_tf_dim_customer_id").agg(
+        F.countDistinct("sales_order_id").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("sales_line_total").cast("decimal(38,6)").alias("revenue"),
+        F.min("_tf_dim_calendar_id").alias("first_order_day"),
+        F.max("_tf_dim_calendar_id").alias("last_order_day"),
+        F.countDistinct(F.floor(F.col("_tf_dim_calendar_id") / 100)).alias("active_months"),
+    )
+    members = dim_customer.select("_tf_dim_customer_id", "cust_customer_id")
+    return per_key.join(members, "_tf_dim_customer_id").select(
+        "cust_customer_id", "_tf_dim_customer_id", "orders", "lines", "revenue", "first_order_day", "last_order_day",
+        "active_months",
+    )
+
+
+def run_customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    loads = gold.Loads(spark, root)
+    customers = gold.dim_customer(loads)
+    return customer_lifetime_value(gold.fact_sales(loads, customers, gold.dim_geography(loads)), customers)

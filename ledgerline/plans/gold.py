@@ -603,3 +603,12 @@ LEFT JOIN ({DIM_PRODUCT_SQL}) dp ON dp.prod_product_id = pp.ProductID AND dp._tf
      "sales_unit_price_discount", "sales_line_total", "_tf_dim_order_id", "_tf_dim_product_id"],
     "_tf_fact_sales_detail_id", None, "src_order_detail",
 ) + ")"
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH f AS ({FACT_SALES_SQL}), d AS ({DIM_CUSTOMER_SQL})
+SELECT d.cust_customer_id, f._tf_dim_customer_id, count(DISTINCT f.sales_order_id) AS orders, count(*) AS lines,
+       CAST(sum(f.sales_line_total) AS DECIMAL(38,6)) AS revenue, min(f._tf_dim_calendar_id) AS first_order_day,
+       max(f._tf_dim_calendar_id) AS last_order_day, count(DISTINCT f._tf_dim_calendar_id // 100) AS active_months
+FROM f JOIN d ON f._tf_dim_customer_id = d._tf_dim_customer_id
+GROUP BY d.cust_customer_id, f._tf_dim_customer_id
+"""

@@ -21,3 +21,12 @@ from ledgerline.plans import gold
 def test_dimensions_match_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_customer_lifetime_value_matches_sql(spark, request, which):
+    from ledgerline.plans import analytics
+
+    root = request.getfixturevalue(which)
+    out = analytics.run_customer_lifetime_value(spark, root)
+    assert_same(out, root, gold.CUSTOMER_LIFETIME_VALUE_SQL)
