@@ -206,6 +206,31 @@ def dim_product_category(loads: Loads, finish=None) -> DataFrame:
     return _finish(staged, ["prod_product_id"], values, "_tf_dim_product_id", finish)
 
 
+DIMENSIONS = {
+    "dim_customer": dim_customer, "dim_geography": dim_geography, "dim_address": dim_address, "dim_order": dim_order,
+    "dim_product": dim_product, "dim_product_category": dim_product_category,
+}
+
+
+def dimension_staging(loads: Loads) -> dict[str, tuple[DataFrame, list[str], list[str]]]:
+    """Per dimension: the rows each load stages (key, values, ``_load_t``) and the key and value columns.
+
+    The dimensions' own builders are run lazily with a capturing ``finish``,
+    so the staging is exactly what the folds and upserts consume.
+    """
+    captured = {}
+
+    def capture(name):
+        def keep(staged, keys, values, id_col):
+            captured[name] = (staged, list(keys), list(values))
+            return type1_fold(staged, keys, values, LOAD_TIME).withColumn(id_col, F.lit(0).cast("bigint"))
+        return keep
+
+    for name, build in DIMENSIONS.items():
+        build(loads, capture(name))
+    return captured
+
+
 # ---------------------------------------------------------------- calendar
 def dim_calendar(spark: SparkSession, load_ts, start: dt.date = dt.date(2000, 1, 1), end: dt.date = dt.date(2030, 1, 1),
                  fiscal_shift_days: int = 89) -> DataFrame:
