@@ -275,9 +275,13 @@ def _key_map(dim: DataFrame, id_col: str, natural: str) -> DataFrame:
 
 
 def _present_keys(rows: DataFrame, natural: str, key_map: DataFrame, as_col: str, key_name: str) -> DataFrame:
-    """(natural key, load) -> dimension key, for rows present in that load's extract and in the dimension."""
+    """(natural key, load) -> dimension key, for rows present in that load's extract and in the dimension.
+
+    ``rows`` are one load's extract rows deduplicated on their natural key, so
+    (key, load) is already unique and needs no second distinct.
+    """
     return (
-        rows.select(F.col(natural).alias(key_name), LOAD_TIME).distinct()
+        rows.select(F.col(natural).alias(key_name), LOAD_TIME)
         .join(key_map, F.col(key_name) == F.col("_nk"))
         .filter(F.col("_dk_from") <= F.col(LOAD_TIME))
         .select(key_name, LOAD_TIME, F.col("_dk").alias(as_col))
