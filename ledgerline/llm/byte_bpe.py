@@ -14,6 +14,7 @@ import os
 from functools import cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -141,7 +142,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
 
     def start():
         encode = _coder(ranks).encode
-        return lambda text: (pa.scalar(encode(text), pa.list_(pa.int32())),)
+        return lambda text: (np.array(encode(text), np.int32),)
 
     return map_texts(docs, id_col, text_col, "tokens array<int>", start)
 
@@ -153,7 +154,7 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, tokens_col: str = "tokens
     @F.arrow_udf("binary")
     def decoded(column: pa.Array) -> pa.Array:
         decode = _coder(ranks).decode
-        return pa.array([None if ids.as_py() is None else decode(ids.as_py()) for ids in column], pa.binary())
+        return pa.array([decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in column], pa.binary())
 
     return encoded.withColumn("decoded", decoded(F.col(tokens_col)))
 
