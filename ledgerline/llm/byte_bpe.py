@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 from functools import cache
 
 import ahocorasick
@@ -25,7 +26,7 @@ from ledgerline.llm.common import map_texts
 # The split pattern that the rank files are made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
-CACHE_ENTRIES = 500_000  # remembered pieces and token pairs per worker; forgetting costs time only
+CACHE_ENTRIES = 250_000  # remembered pieces and token pairs per worker; forgetting costs time only
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -124,8 +125,11 @@ class ByteBpe:
             ids += known
         return ids
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+
+def decoder(ranks: dict[bytes, int]) -> Callable[[list[int]], bytes]:
+    """A function from token ids to the bytes they stand for."""
+    token = {rank: token for token, rank in ranks.items()}.__getitem__
+    return lambda ids: b"".join(map(token, ids))
 
 
 @cache
@@ -133,6 +137,11 @@ def _coder(ranks) -> ByteBpe:
     return ByteBpe(ranks.value)
 
 
+@cache
+def _decoder(ranks) -> Callable[[list[int]], bytes]:
+    return decoder(ranks.value)
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return the id and ``tokens`` (array of ids) of every whole text; null gives no tokens.
 
@@ -153,7 +162,7 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, tokens_col: str = "tokens
 
     @F.arrow_udf("binary")
     def decoded(column: pa.Array) -> pa.Array:
-        decode = _coder(ranks).decode
+        decode = _decoder(ranks)
         return pa.array([decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in column], pa.binary())
 
     return encoded.withColumn("decoded", decoded(F.col(tokens_col)))
