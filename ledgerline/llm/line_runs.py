@@ -28,18 +28,23 @@ def _repeated(places: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
-    """For each repeated line, how many lines from it on reach ``min_words``, within unbroken repeats."""
+    """Shortest runs of at least ``min_words`` words, from each repeated line on and up to each.
+
+    Together they cover every longer run within an unbroken stretch of repeated lines.
+    """
     by_place = Window.partitionBy("doc_id").orderBy("pos")
     island = lines.withColumn("island", F.col("pos") - F.row_number().over(by_place))
     upto = Window.partitionBy("doc_id", "island").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    summed = island.withColumn("upto", F.sum("words").over(upto))
-    # A start asks for the first line whose running sum reaches its goal: sort both by that sum.
+    summed = island.withColumn("upto", F.sum("words").over(upto)).withColumn("before", F.col("upto") - F.col("words"))
+    # A line asks for the nearest one at which the running sum has moved far enough: sort lines and questions by that sum.
+    # Looking back is looking ahead with all signs turned.
+    row = lambda ahead, is_line, total, at: F.struct(F.lit(ahead).alias("ahead"), F.lit(is_line).alias("is_line"), total.alias("total"), at.cast("long").alias("at"))
     asked = summed.select("doc_id", "island", F.inline(F.array(
-        F.struct(F.col("upto").alias("goal"), F.lit(1).alias("is_line"), F.col("pos").alias("at")),
-        F.struct((F.col("upto") - F.col("words") + min_words).alias("goal"), F.lit(0).alias("is_line"), F.col("pos").alias("at")))))
-    before = Window.partitionBy("doc_id", "island").orderBy(F.desc("goal"), F.desc("is_line")).rowsBetween(Window.unboundedPreceding, 0)
-    return asked.withColumn("last", F.min(F.when(F.col("is_line") == 1, F.col("at"))).over(before)).where("is_line = 0 and last is not null").select(
-        "doc_id", F.col("at").alias("pos"), (F.greatest("last", "at") - F.col("at") + 1).alias("length"))
+        row(True, 1, F.col("upto"), F.col("pos")), row(True, 0, F.col("before") + min_words, F.col("pos")),
+        row(False, 1, -F.col("before"), -F.col("pos")), row(False, 0, min_words - F.col("upto"), -F.col("pos")))))
+    before = Window.partitionBy("doc_id", "island", "ahead").orderBy(F.desc("total"), F.desc("is_line")).rowsBetween(Window.unboundedPreceding, 0)
+    found = asked.withColumn("other", F.min(F.when(F.col("is_line") == 1, F.col("at"))).over(before)).where("is_line = 0 and other is not null")
+    return found.select("doc_id", F.when(F.col("ahead"), F.col("at")).otherwise(-F.col("other")).alias("pos"), (F.col("other") - F.col("at") + 1).alias("length")).distinct()
 
 
 def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:

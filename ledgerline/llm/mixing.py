@@ -9,7 +9,9 @@ that differs from pass to pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from math import log
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import materialize
@@ -17,10 +19,6 @@ from ledgerline.llm.common import materialize
 BLOCKS = 1024  # most blocks of a source; blocks, not documents, are ordered and summed
 
 
-def _entropy(weight: Column) -> Column:
-    return -F.sum(weight * F.log(weight))
-
-
 def find_exponent(sources: DataFrame, max_repeats: float | None = None, entropy: float | None = None, points: int = 16, rounds: int = 6) -> float:
     """The exponent in [0, 1] nearest to 1 that meets a limit; ``sources`` has ``share``.
 
@@ -42,7 +40,7 @@ def find_exponent(sources: DataFrame, max_repeats: float | None = None, entropy:
         def fits(x: float) -> bool:
             r = rows[x]
             if entropy is not None:
-                return r.n == 1 or float(-r.plogp / r.z + _ln(r.z)) >= entropy * _ln(r.n) - 1e-12
+                return r.n == 1 or float(-r.plogp / r.z + log(r.z)) >= entropy * log(r.n) - 1e-12
             return (r.least / r.most) ** (x - 1) <= (max_repeats or 1.0)
 
         # More entropy needs a smaller exponent, fewer repeats a larger one.
@@ -58,26 +56,20 @@ def find_exponent(sources: DataFrame, max_repeats: float | None = None, entropy:
     return low if entropy is not None else high
 
 
-def _ln(x: float) -> float:
-    from math import log
-
-    return log(x)
-
-
 def mixture_plan(docs: DataFrame, max_repeats: float | None = 1.5, entropy: float | None = None, budget: float | None = None, seed: int = 7) -> DataFrame:
     """Plan the mixture: a row per copy of a document, with ``epoch`` and ``position`` in [0, 1).
 
-    ``budget`` is in tokens (words); by default it lets every source be passed
+    ``budget`` is in tokens (words, at least one a document); by default it lets every source be passed
     at least once, so no document is left out.  A last, partial pass takes whole
     blocks, then documents of one more block until the budget is met.  Reading
     by ``position`` shows all sources at their weights from start to end.  A null
-    source is a source of its own; documents without words come once.
+    source is a source of its own.
     """
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    words = F.greatest(F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(1)).cast("long")
     sized = materialize(docs.select("doc_id", F.to_json(F.struct(F.col("source").cast("string").alias("s"))).alias("key"), words.alias("tokens"))
                         .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int")))
     blocks = materialize(sized.groupBy("key", "block").agg(F.sum("tokens").alias("block_tokens")))
-    totals = blocks.groupBy("key").agg(F.sum("block_tokens").alias("source_tokens")).where("source_tokens > 0")
+    totals = blocks.groupBy("key").agg(F.sum("block_tokens").alias("source_tokens"))
     corpus = totals.agg(F.sum("source_tokens")).first()[0] or 1
     shares = materialize(totals.withColumn("share", F.col("source_tokens") / F.lit(float(corpus))))
     exponent = find_exponent(shares, max_repeats, entropy)
@@ -96,8 +88,7 @@ def mixture_plan(docs: DataFrame, max_repeats: float | None = 1.5, entropy: floa
     chance = F.pmod(F.xxhash64("doc_id", "epoch", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     place = (F.col("before") + chance * F.col("block_tokens")) / F.greatest("wanted", F.lit(1.0))
     chosen = copies.where(~cut).unionByName(ended).select("doc_id", "key", "weight", "epoch", "block", F.least(place, F.lit(1 - 1e-9)).alias("position"))
-    wordless = sized.join(shares, "key", "left_anti").select("doc_id", "key", F.lit(0.0).alias("weight"), F.lit(0).alias("epoch"), "block", F.lit(0.0).alias("position"))
-    return chosen.unionByName(wordless).withColumn("source", F.get_json_object("key", "$.s")).drop("key")
+    return chosen.withColumn("source", F.get_json_object("key", "$.s")).drop("key")
 
 
 def mix_sources(docs: DataFrame, **limits) -> DataFrame:
