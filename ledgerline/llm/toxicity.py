@@ -34,17 +34,21 @@ def _grams(word: str) -> list[str]:
     return [padded[i:i + GRAM] for i in range(max(1, len(padded) - GRAM + 1))]
 
 
+def _gram_counts(texts: list[str], among: set[str] | None = None) -> Counter[str]:
+    """In how many texts each part of a word occurs."""
+    found: Counter[str] = Counter()
+    for text in texts:
+        own = {g for word in set(WORDS(text.lower())) for g in _grams(word)}
+        found.update(own if among is None else own & among)
+    return found
+
+
 def toxic_excerpts(toxic: list[str], ordinary: list[str]) -> list[str]:
     """Parts of words that toxic texts share and ordinary ones lack, rarest first."""
-    counts = []
-    for texts in (toxic, ordinary):
-        found: Counter[str] = Counter()
-        for text in texts:
-            found.update({g for word in set(WORDS(text.lower())) for g in _grams(word)})
-        counts.append(found)
-    bad, good = counts
     least = max(3, len(toxic) // 60)
-    marks = {g for g, n in bad.items() if n >= least and n / len(toxic) > 8 * (good[g] + 0.3) / (len(ordinary) + 1)}
+    bad = {g: n for g, n in _gram_counts(toxic).items() if n >= least}
+    good = _gram_counts(ordinary, set(bad))
+    marks = {g for g, n in bad.items() if n / len(toxic) > 8 * (good[g] + 0.3) / (len(ordinary) + 1)}
     parts: Counter[str] = Counter()
     for text in toxic:
         own = set()
@@ -129,13 +133,14 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, toxic: int, rows: int, longest: int) -> list[str]:
-    """At most ``rows`` texts of a label, the first by hash; texts over ``longest`` characters teach nothing more."""
-    chosen = labels.where((F.col("toxic") == toxic) & ~held_out()).select("doc_id").distinct()
-    found = docs.select("doc_id", "text").join(chosen, "doc_id").where(F.length("text") <= longest)
-    return [r.text for r in found.orderBy(F.xxhash64("doc_id"), "text").limit(rows).collect()]
+    """Texts of at most ``rows`` documents of a label, the first by hash; those over ``longest`` characters are left out."""
+    chosen = labels.where((F.col("toxic") == toxic) & ~held_out()).select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(rows)
+    ids = [r.doc_id for r in chosen.collect()]
+    found = docs.where(F.col("doc_id").isin(ids) & (F.length("text") <= longest)).select("doc_id", "text").distinct()
+    return [r.text for r in sorted(found.collect(), key=lambda r: (r.doc_id, r.text))]
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1000, ordinary_rows: int = 2500,
+def score_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1000, ordinary_rows: int = 2000,
                    longest: int = 20_000) -> DataFrame:
     """Return ``doc_id``, ``score`` (0 to 1) and ``predicted`` of every document.
 
