@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from ledgerline.ml import features as FE
 from ledgerline.ml import registry
 from ledgerline.ml import tree as TR
-from ledgerline.session import checkpoint_dir, scratch_path
+from ledgerline.session import scratch_path
 from ledgerline.sources.files import write_csv
 
 TRAIN_SCHEMA = T.StructType([
@@ -33,8 +33,9 @@ def read_test(spark: SparkSession, root: str) -> DataFrame:
 
 
 def registry_root(spark: SparkSession) -> str:
-    """Default registry: a folder under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/model-registry"
+    """The folder named by ``spark.ledgerline.registry``, else one in Spark's warehouse folder: both outlive a session."""
+    default = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/model-registry"
+    return spark.conf.get("spark.ledgerline.registry", default)
 
 
 def run_ml_cast_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -138,11 +139,10 @@ def run_ml_tune_and_register(spark: SparkSession, root: str, n_trials: int = 100
 
 
 def _saved_model(spark: SparkSession, root: str, version: int | None = None):
-    """The registered model (latest version by default); an empty registry first gets a tuned model."""
+    """The registered model (latest version by default); an empty registry first gets one by the full tuning job."""
     reg = registry_root(spark)
     if not registry.versions(spark, reg, registry.MODEL_NAME):
-        train = read_train(spark, root)
-        refit_best(spark, train, TR.tune(train, n_trials=10), reg)
+        run_ml_refit_best(spark, root)
     return registry.load(spark, reg, registry.MODEL_NAME, version)
 
 

@@ -23,14 +23,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def versions(spark: SparkSession, root: str, name: str) -> list[int]:
+def versions(spark: SparkSession, root: str, name: str, complete: bool = True) -> list[int]:
+    """Saved versions; with ``complete=False`` also those whose save stopped half-way."""
     fs, p = _fs(spark, f"{root.rstrip('/')}/{name}")
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         last = st.getPath().getName()
-        if last.isdigit() and fs.exists(st.getPath().suffix("/facts/_SUCCESS")):
+        if last.isdigit() and (not complete or fs.exists(st.getPath().suffix("/facts/_SUCCESS"))):
             out.append(int(last))
     return sorted(out)
 
@@ -45,7 +46,7 @@ def facts_path(root: str, name: str, version: int) -> str:
 
 def register(spark: SparkSession, model: PipelineModel, root: str, name: str, facts: dict) -> DataFrame:
     """Save the model as the next version and its run facts beside it (facts last, as the commit mark)."""
-    version = (versions(spark, root, name) or [0])[-1] + 1
+    version = (versions(spark, root, name, complete=False) or [0])[-1] + 1
     model.write().save(model_path(root, name, version))
     row = {"model_name": name, "model_version": version, **facts}
     schema = ("model_name string, model_version int, max_depth int, min_split_fraction double, min_leaf_fraction double, "

@@ -23,12 +23,16 @@ LOAD_TIME = "_load_t"
 UNKNOWN_KEY = -9
 
 
-def type1_fold(staged: DataFrame, keys: list[str], values: list[str], time_col: str = LOAD_TIME) -> DataFrame:
-    """Fold per-load rows into one row per key: last values, create and update stamps."""
+def type1_fold(staged: DataFrame, keys: list[str], values: list[str], time_col: str = LOAD_TIME,
+               stamped_by: list[str] | None = None) -> DataFrame:
+    """Fold per-load rows into one row per key: last values, create and update stamps.
+
+    A change in ``stamped_by`` (all values by default) moves the update stamp.
+    """
     w = Window.partitionBy(*keys).orderBy(time_col)
     prev = F.lag(F.struct(*values)).over(w)
     marked = staged.withColumn("_vals", F.struct(*values)).withColumn(
-        "_changed", prev.isNotNull() & differs(prev, "_vals", values)
+        "_changed", prev.isNotNull() & differs(prev, "_vals", stamped_by or values)
     )
     folded = marked.groupBy(*keys).agg(
         F.min(time_col).alias(CREATED),
@@ -57,9 +61,12 @@ def scd1_upsert(
     id_col: str,
     load_ts: dt.datetime,
     null_safe: bool = True,
+    stamped_by: list[str] | None = None,
 ) -> DataFrame:
     """Apply one load: update keys whose values differ, insert new keys, keep the rest.
 
+    A change in ``stamped_by`` (all values by default) moves the update stamp.
+
     The unknown member (negative key) never takes part in the match and is
     carried over as is.  New rows take ids above the highest in use, in key order.
     """
@@ -72,12 +79,13 @@ def scd1_upsert(
     in_old = F.coalesce(F.col("_in_old"), F.lit(False))
     in_new = F.coalesce(F.col("_in_new"), F.lit(False))
     changed = in_old & in_new & differs_cols(values, "_o_", "_n_", null_safe)
+    stamped = in_old & in_new & differs_cols(stamped_by or values, "_o_", "_n_", null_safe)
     cols = target.columns
     kept = j.filter(in_old).select(
         *[
             F.col(c) if c in keys
             else F.when(changed, F.col(f"_n_{c}")).otherwise(F.col(f"_o_{c}")).alias(c) if c in values
-            else F.when(changed, ts).otherwise(F.col(f"_o_{c}")).alias(c) if c == UPDATED
+            else F.when(stamped, ts).otherwise(F.col(f"_o_{c}")).alias(c) if c == UPDATED
             else F.col(f"_o_{c}").alias(c)
             for c in cols
         ]

@@ -113,7 +113,7 @@ def init_layers(spark: SparkSession, landed_root: str, warehouse_root: str, rese
 
 
 def run_init_warehouse_layers(spark: SparkSession, root: str) -> DataFrame:
-    return init_layers(spark, root, scratch_path(spark, "layers"), reset=True)
+    return init_layers(spark, root, scratch_path(spark, "layers"))
 
 
 # ---------------------------------------------------------------- bronze

@@ -80,11 +80,12 @@ class Loads:
         return self._cache[key]
 
 
-def _finish(staged: DataFrame, keys: list[str], values: list[str], id_col: str, finish=None) -> DataFrame:
+def _finish(staged: DataFrame, keys: list[str], values: list[str], id_col: str, finish=None,
+            stamped_by: list[str] | None = None) -> DataFrame:
     """Fold all loads (the default), or hand one load's staged rows to ``finish`` (an upsert)."""
     if finish is not None:
-        return finish(staged, keys, values, id_col)
-    folded = type1_fold(staged, keys, values, LOAD_TIME)
+        return finish(staged, keys, values, id_col, stamped_by)
+    folded = type1_fold(staged, keys, values, LOAD_TIME, stamped_by)
     return with_table_ids(folded, keys, id_col)
 
 
@@ -349,7 +350,7 @@ def fact_sales_detail(loads: Loads, dims: Dims, finish=None) -> DataFrame:
         .withColumn("_tf_dim_product_id", F.coalesce("_prod_key", F.lit(UNKNOWN_KEY)).cast("bigint"))
     )
     values = SALES_VALUES + ["_tf_dim_order_id", "_tf_dim_product_id"]
-    return _finish(staged, LINE_KEYS, values, "_tf_fact_sales_detail_id", finish).select(
+    return _finish(staged, LINE_KEYS, values, "_tf_fact_sales_detail_id", finish, SALES_VALUES).select(
         "_tf_fact_sales_detail_id", *LINE_KEYS, *SALES_VALUES, CREATED, UPDATED, "_tf_dim_order_id", "_tf_dim_product_id"
     )
 
@@ -445,10 +446,11 @@ def run_fact_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- reference SQL
-def type1_sql(staged: str, key: str, values: list[str], id_col: str, unknown: str | None, first_from: str) -> str:
+def type1_sql(staged: str, key: str, values: list[str], id_col: str, unknown: str | None, first_from: str,
+             stamped_by: list[str] | None = None) -> str:
     """DuckDB text folding per-load rows ``staged`` (key, values, t) into a type-1 table with ids."""
     lags = ", ".join(f"lag({v}) OVER w AS p_{v}" for v in values)
-    changed = " OR ".join(f"p_{v} IS DISTINCT FROM {v}" for v in values)
+    changed = " OR ".join(f"p_{v} IS DISTINCT FROM {v}" for v in stamped_by or values)
     lasts = ", ".join(f"arg_max_null({v}, t) AS {v}" for v in values)
     body = f"""
 WITH s AS ({staged}),
@@ -630,7 +632,7 @@ LEFT JOIN ({DIM_PRODUCT_SQL}) dp ON dp.prod_product_id = pp.ProductID AND dp._tf
     "sales_order_id, sales_order_detail_id",
     ["_tf_dim_calendar_id", "_tf_dim_customer_id", "_tf_dim_geography_id", "sales_order_qty", "sales_unit_price",
      "sales_unit_price_discount", "sales_line_total", "_tf_dim_order_id", "_tf_dim_product_id"],
-    "_tf_fact_sales_detail_id", None, "src_order_detail",
+    "_tf_fact_sales_detail_id", None, "src_order_detail", SALES_VALUES,
 ) + ")"
 
 CUSTOMER_LIFETIME_VALUE_SQL = f"""

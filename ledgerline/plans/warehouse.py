@@ -11,12 +11,15 @@ order, on top of the state the previous load committed:
   commits whole or not at all;
 * a restart reads the log, resumes from the last committed load, and skips
   extract times already applied; an extract time older than the last
-  committed load is refused.
+  committed load is refused;
+* an extract time is loaded only once all sources have landed it, so a late
+  table is waited for and never taken for deleted rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +29,10 @@ from ledgerline.functions.columns import ntz
 from ledgerline.operators.history import extract_times, scd2_from_extracts, scd2_merge, with_history_ids
 from ledgerline.operators.type1 import LOAD_TIME, scd1_upsert
 from ledgerline.plans import gold
-from ledgerline.plans.bronze import init_layers
 from ledgerline.session import run_concurrently, scratch_path
 from ledgerline.sources.files import write_table
 from ledgerline.sources.landed import latest_extract, read_landed
+from ledgerline.sources.paths import path_exists
 from ledgerline.specs import EXTRACTED_AT
 
 GOLD_TABLES = ["dim_calendar", "dim_geography", "dim_customer", "dim_address", "dim_order", "dim_product",
@@ -54,7 +57,6 @@ def check_resolvable(fact: DataFrame, column: str, dim: DataFrame, dim_key: str,
 
 def initial_load(spark: SparkSession, landed_root: str, warehouse_root: str) -> DataFrame:
     """Build bronze, silver and gold from empty out of the newest extracts, as one load."""
-    init_layers(spark, landed_root, warehouse_root, reset=True)  # empty typed tables at the same locations
     t = gold.Loads(spark, landed_root, latest_only=True).load_time()
 
     def bronze_copy(spec):
@@ -94,19 +96,25 @@ def initial_load(spark: SparkSession, landed_root: str, warehouse_root: str) ->
     calendar = write_table(gold.dim_calendar(spark, t), f"{warehouse_root}/gold/dim_calendar")
     _check_star(dims_out, facts)
     tables = {**silver, "dim_calendar": calendar, **dims_out, **facts}
-    for layer, names in (("bronze", [s.name for s in specs.SOURCES]), ("silver", list(silver)), ("gold", GOLD_TABLES)):
-        for name in names:
-            spark.catalog.refreshTable(f"{layer}.{name}")
     return _counts(spark, {n: tables[n] for n in TABLES})
 
 
+# Natural key of each dimension and fact, and the dimension that each fact key points at.
+UNIQUE_KEYS = {"dim_customer": ["cust_customer_id"], "dim_geography": ["geo_address_id"], "dim_address": ["addr_address_id"],
+               "dim_order": ["order_order_id"], "dim_product": ["prod_product_id"], "fact_sales": gold.LINE_KEYS,
+               "fact_sales_detail": gold.LINE_KEYS, "fact_shipping": ["sales_order_id"]}
+KEY_OWNERS = {"_tf_dim_customer_id": "dim_customer", "_tf_dim_geography_id": "dim_geography", "_tf_dim_address_id": "dim_address",
+              "_tf_dim_order_id": "dim_order", "_tf_dim_product_id": "dim_product"}
+
+
 def _check_star(dims: dict[str, DataFrame], facts: dict[str, DataFrame]) -> None:
-    check_unique(facts["fact_sales"], gold.LINE_KEYS, "fact_sales")
-    check_unique(facts["fact_shipping"], ["sales_order_id"], "fact_shipping")
-    check_unique(dims["dim_customer"], ["cust_customer_id"], "dim_customer")
-    check_resolvable(facts["fact_sales"], "_tf_dim_customer_id", dims["dim_customer"], "_tf_dim_customer_id", "fact_sales")
-    check_resolvable(facts["fact_sales"], "_tf_dim_geography_id", dims["dim_geography"], "_tf_dim_geography_id", "fact_sales")
-    check_resolvable(facts["fact_shipping"], "_tf_dim_address_id", dims["dim_address"], "_tf_dim_address_id", "fact_shipping")
+    """Stop when a dimension or fact repeats a key, or a fact key points at no dimension row."""
+    tables = {**dims, **facts}
+    for name, keys in UNIQUE_KEYS.items():
+        check_unique(tables[name], keys, name)
+    for name, fact in facts.items():
+        for column in set(fact.columns) & set(KEY_OWNERS):
+            check_resolvable(fact, column, dims[KEY_OWNERS[column]], column, name)
 
 
 def run_warehouse_initial_load(spark: SparkSession, root: str) -> DataFrame:
@@ -122,18 +130,15 @@ def _log_path(root: str) -> str:
 
 
 def committed_loads(spark: SparkSession, warehouse_root: str) -> list:
-    try:
-        rows = spark.read.schema(LOG_SCHEMA).parquet(_log_path(warehouse_root)).orderBy("load_number").collect()
-    except Exception:  # no log yet: nothing committed
+    """The load log in order; empty before the first load."""
+    if not path_exists(spark, _log_path(warehouse_root)):
         return []
-    return rows
+    return spark.read.schema(LOG_SCHEMA).parquet(_log_path(warehouse_root)).orderBy("load_number").collect()
 
 
-def _all_extract_times(spark: SparkSession, landed_root: str) -> list:
-    times = set()
-    for spec in specs.SOURCES:
-        times.update(extract_times(read_landed(spark, landed_root, spec)))
-    return sorted(times)
+def _landed_times(spark: SparkSession, landed_root: str) -> dict[str, set]:
+    """The extract times that have landed, per source."""
+    return {spec.name: set(extract_times(read_landed(spark, landed_root, spec))) for spec in specs.SOURCES}
 
 
 def apply_load(spark: SparkSession, landed_root: str, warehouse_root: str, t, number: int, previous: str | None, first_load) -> None:
@@ -167,8 +172,8 @@ def apply_load(spark: SparkSession, landed_root: str, warehouse_root: str, t, nu
         if old is None:
             return None
 
-        def upsert(staged, keys, values, id_col):
-            return scd1_upsert(old, staged.drop(LOAD_TIME), keys, values, id_col, t)
+        def upsert(staged, keys, values, id_col, stamped_by=None):
+            return scd1_upsert(old, staged.drop(LOAD_TIME), keys, values, id_col, t, stamped_by=stamped_by)
         return upsert
 
     dim_builds = {
@@ -211,10 +216,15 @@ def _incremental_load(spark: SparkSession, landed_root: str, warehouse_root: str
     log = committed_loads(spark, warehouse_root)
     done = {r.load_time for r in log}
     last = log[-1].load_time if log else None
-    pending = [t for t in _all_extract_times(spark, landed_root) if t not in done]
-    refused = [t for t in pending if last is not None and t < last]
+    landed = _landed_times(spark, landed_root)
+    unseen = sorted(set().union(*landed.values()) - done)
+    refused = [t for t in unseen if last is not None and t < last]
     if refused:
         raise ValueError(f"extracts older than the last committed load {last} are refused: {refused}")
+    # A load waits until every source has landed: a missing extract would look like deleted rows.
+    pending = list(itertools.takewhile(lambda t: all(t in times for times in landed.values()), unseen))
+    if not log and not pending:
+        raise ValueError(f"no extract time has landed for all sources yet; landed so far: {unseen}")
     first_load = log[0].load_time if log else (pending[0] if pending else None)
     number = log[-1].load_number if log else 0
     applied = 0

@@ -5,12 +5,6 @@ import pytest
 
 from ledgerline.session import build_session
 
-TABLES = [
-    "src_customer", "src_address", "src_customer_address", "src_order_header", "src_order_detail",
-    "src_product", "src_product_category", "src_product_model", "src_product_description",
-    "src_model_description", "passenger_train", "passenger_test",
-]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
