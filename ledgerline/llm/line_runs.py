@@ -67,8 +67,9 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
         tail = names.select("doc_id", F.col("pos").alias("tail"), F.col("name").alias("back"))
         spans = runs.where(F.col("level") == k).join(names.withColumnRenamed("name", "front"), ["doc_id", "pos"]).withColumn(
             "tail", F.col("pos") + F.col("length") - (1 << k)).join(tail, ["doc_id", "tail"])
-        found = _repeated(spans, ["length", "front", "back"]).where(F.struct("doc_id", "pos") > F.col("name")).select(
-            "doc_id", F.col("pos").alias("first_line"), (F.col("pos") + F.col("length")).alias("end_line"))
+        # Written per level: one plan over all levels would run dozens of joins at once and fill the driver.
+        found = materialize(_repeated(spans, ["length", "front", "back"]).where(F.struct("doc_id", "pos") > F.col("name")).select(
+            "doc_id", F.col("pos").alias("first_line"), (F.col("pos") + F.col("length")).alias("end_line")))
         copies = found if copies is None else copies.unionByName(found)
     if copies is None:
         return runs.select("doc_id", F.col("pos").alias("first_line"), F.col("pos").cast("long").alias("end_line"))
