@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -35,6 +36,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, map(bytes.strip, lines)))}
 
 
+class Pieces(dict):
+    """Token ids of pieces seen before; a new piece is encoded when it is looked up."""
+
+    def __init__(self, encode: Callable[[bytes], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> list[int]:
+        ids = self.encode(piece.encode())
+        if len(piece) <= 64:
+            if len(self) >= CACHE_ENTRIES:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class ByteBpe:
     """Encoder and decoder for one vocabulary."""
 
@@ -42,7 +59,7 @@ class ByteBpe:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(PATTERN).findall
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces = Pieces(self.encode_piece)
         self.pairs: dict[int, bool] = {}
         self.trie = ahocorasick.Automaton()
         self.shorter: dict[int, int] = {}
@@ -111,19 +128,11 @@ class ByteBpe:
             self.pairs[key] = self.merge(self.tokens[token]) == [token]
         return self.pairs[key]
 
+    def ids(self, text: str) -> Iterator[int]:
+        return chain.from_iterable(map(self.pieces.__getitem__, self.split(text)))
+
     def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        pieces = self.pieces
-        for piece in self.split(text):
-            known = pieces.get(piece)
-            if known is None:
-                known = self.encode_piece(piece.encode())
-                if len(piece) <= 64:
-                    if len(pieces) >= CACHE_ENTRIES:
-                        pieces.clear()
-                    pieces[piece] = known
-            ids += known
-        return ids
+        return list(self.ids(text))
 
 
 def decoder(ranks: dict[bytes, int]) -> Callable[[list[int]], bytes]:
@@ -150,8 +159,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def start():
-        encode = _coder(ranks).encode
-        return lambda text: (np.array(encode(text), np.int32),)
+        ids = _coder(ranks).ids
+        return lambda text: (np.fromiter(ids(text), np.int32),)
 
     return map_texts(docs, id_col, text_col, "tokens array<int>", start)
 
