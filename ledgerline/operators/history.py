@@ -18,9 +18,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.functions.columns import differs, differs_cols, ntz
 from ledgerline.operators.keys import assign_keys
@@ -32,17 +32,10 @@ CREATED = "_tf_create_date"
 UPDATED = "_tf_update_date"
 HISTORY_ID = "_tf_id"
 
-# Upper bound on distinct extract times per table; the calendar of extracts is
-# broadcast, and this keeps it provably small.
-MAX_EXTRACTS = 100_000
-
 
 def extract_times(rows: DataFrame, time_col: str = EXTRACTED_AT) -> list:
-    """The sorted distinct extract times (at most :data:`MAX_EXTRACTS` of them)."""
-    times = [r[0] for r in rows.select(time_col).distinct().limit(MAX_EXTRACTS + 1).collect() if r[0] is not None]
-    if len(times) > MAX_EXTRACTS:
-        raise ValueError(f"more than {MAX_EXTRACTS} extract times; not an extract log")
-    return sorted(times)
+    """The sorted distinct extract times: one value per whole-table copy."""
+    return sorted(r[0] for r in rows.select(time_col).distinct().collect() if r[0] is not None)
 
 
 def times_array(times: list):
@@ -53,22 +46,19 @@ def times_array(times: list):
 def extract_calendar(rows: DataFrame, time_col: str = EXTRACTED_AT, times: list | None = None) -> DataFrame:
     """One row per distinct extract time: its 0-based index and the previous and next time.
 
-    The distinct times (bounded by :data:`MAX_EXTRACTS`) are gathered once and
-    broadcast, so joining them back never shuffles the large side on a column
-    with only a handful of values.
+    The calendar is a local table of known size, so Spark broadcasts it while it
+    is small, and the large side is not shuffled on a column with a handful of values.
     """
     times = sorted(times) if times is not None else extract_times(rows, time_col)
-    data = [
-        (t, i, times[i - 1] if i > 0 else None, times[i + 1] if i + 1 < len(times) else None)
-        for i, t in enumerate(times)
-    ]
-    schema = T.StructType([
-        T.StructField(time_col, T.TimestampNTZType()),
-        T.StructField("_idx", T.IntegerType()),
-        T.StructField("_prev_t", T.TimestampNTZType()),
-        T.StructField("_next_t", T.TimestampNTZType()),
-    ])
-    return F.broadcast(rows.sparkSession.createDataFrame(data, schema))
+    stamp = pa.timestamp("us")
+    data = pa.table({
+        time_col: pa.array(times, stamp),
+        "_idx": pa.array(range(len(times)), pa.int32()),
+        "_prev_t": pa.array([None, *times[:-1]][:len(times)], stamp),
+        "_next_t": pa.array([*times[1:], None][:len(times)], stamp),
+    })
+    schema = f"`{time_col}` timestamp_ntz, _idx int, _prev_t timestamp_ntz, _next_t timestamp_ntz"
+    return rows.sparkSession.createDataFrame(data, schema)
 
 
 def scd2_from_extracts(

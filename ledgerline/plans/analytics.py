@@ -1,7 +1,7 @@
 """Analytical queries over the newest extracts: cubes, roll-ups, sketches, rankings, hierarchies.
 
 All aggregates are partial before their shuffle; the product catalogue is
-broadcast behind a counted bound; the approximate queries use Spark's
+broadcast by Spark while it is small; the approximate queries use Spark's
 mergeable sketches (HyperLogLog++ and the Greenwald-Khanna quantile summary),
 so the per-group state stays small however many rows a group has.
 """
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerline import specs
 from ledgerline.functions.columns import ntz
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.plans import gold
 from ledgerline.sources.landed import latest_extract, read_landed
 from ledgerline.specs import EXTRACTED_AT
@@ -38,7 +37,7 @@ def _category_names(product: DataFrame, category: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- monthly sales cube
 def monthly_sales_by_category(detail: DataFrame, header: DataFrame, product: DataFrame, category: DataFrame) -> DataFrame:
-    names = broadcast_if_small(_category_names(product, category))
+    names = _category_names(product, category)
     lines = (
         detail.select("SalesOrderID", "ProductID", "LineTotal", "OrderQty")
         .join(header.select("SalesOrderID", F.trunc(F.col("OrderDate").cast("date"), "month").alias("order_month")), "SalesOrderID")
@@ -77,9 +76,9 @@ GROUP BY ALL
 # ---------------------------------------------------------------- geography roll-up
 def sales_rollup_by_geography(header: DataFrame, address: DataFrame) -> DataFrame:
     addr = address.select(F.col("AddressID").alias("BillToAddressID"), "CountryRegion", "StateProvince", "City")
-    joined = header.select("BillToAddressID", "TotalDue").join(addr, "BillToAddressID")
-    rolled = joined.rollup("CountryRegion", "StateProvince", "City").agg(
-        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("orders"), F.sum("TotalDue").cast("decimal(29,4)").alias("total_due"))
+    per_address = header.groupBy("BillToAddressID").agg(F.count(F.lit(1)).alias("_orders"), F.sum("TotalDue").alias("_due"))
+    rolled = per_address.join(addr, "BillToAddressID").rollup("CountryRegion", "StateProvince", "City").agg(
+        F.grouping_id().alias("_gid"), F.sum("_orders").alias("orders"), F.sum("_due").cast("decimal(29,4)").alias("total_due"))
     level = F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1).otherwise(0)
     return rolled.select(
         level.cast("int").alias("level"), F.col("CountryRegion").alias("country_region"),
@@ -148,7 +147,7 @@ def run_approx_distinct_customers_by_month(spark: SparkSession, root: str) -> Da
 
 # ---------------------------------------------------------------- approximate quantiles
 def approx_line_total_quantiles(detail: DataFrame, product: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    prod = broadcast_if_small(product.select("ProductID", F.col("ProductCategoryID").alias("product_category_id")))
+    prod = product.select("ProductID", F.col("ProductCategoryID").alias("product_category_id"))
     q = F.percentile_approx("LineTotal", [0.5, 0.9], accuracy)
     return (
         detail.select("ProductID", "LineTotal").join(prod, "ProductID")
@@ -167,7 +166,7 @@ def run_approx_line_total_quantiles(spark: SparkSession, root: str) -> DataFrame
 def top_products_per_category(detail: DataFrame, product: DataFrame, k: int = 3) -> DataFrame:
     revenue = detail.groupBy("ProductID").agg(F.sum("LineTotal").alias("revenue"))
     prod = product.select("ProductID", F.col("ProductCategoryID").alias("product_category_id"), F.col("Name").alias("product_name"))
-    ranked = revenue.join(broadcast_if_small(prod), "ProductID").withColumn(
+    ranked = revenue.join(prod, "ProductID").withColumn(
         "rank",
         F.row_number().over(Window.partitionBy("product_category_id").orderBy(F.col("revenue").desc(), F.col("ProductID").asc())),
     )
@@ -216,7 +215,7 @@ FROM h WHERE ShipDate IS NOT NULL GROUP BY ShipMethod
 
 # ---------------------------------------------------------------- category hierarchy
 def category_hierarchy_paths(category: DataFrame, max_steps: int | None = None) -> DataFrame:
-    """Walk parent pointers to the root, one broadcast join per level.
+    """Walk parent pointers to the root, one join per level.
 
     The category tree is a small catalogue; the walk stops when every chain
     has ended, reached a missing parent or revisited a category (a cycle).
@@ -224,7 +223,6 @@ def category_hierarchy_paths(category: DataFrame, max_steps: int | None = None)
     """
     nodes = category.select(F.col("ProductCategoryID").alias("_id"), F.col("ParentProductCategoryID").alias("_pid"),
                             F.col("Name").alias("_name"))
-    small = broadcast_if_small(nodes)
     state = category.select(
         F.col("ProductCategoryID").alias("product_category_id"),
         F.col("ParentProductCategoryID").alias("_head"),
@@ -237,7 +235,7 @@ def category_hierarchy_paths(category: DataFrame, max_steps: int | None = None)
     for _ in range(limit):
         if state.filter(F.col("_status") == "open").limit(1).count() == 0:
             break
-        stepped = state.join(small, F.col("_head") == F.col("_id"), "left")
+        stepped = state.join(nodes, F.col("_head") == F.col("_id"), "left")
         is_open = F.col("_status") == "open"
         missing = is_open & F.col("_id").isNull()
         cycle = is_open & ~missing & F.array_contains("_seen", F.col("_id"))

@@ -142,7 +142,7 @@ def load_change_summary(history: DataFrame, table_name: str, times: list) -> Dat
     closed = (history.filter(F.col(VALID_TO).isNotNull())
               .groupBy(F.col(VALID_TO).alias("load_time")).agg(F.count(F.lit(1)).alias("closed")))
     per_load = (
-        F.broadcast(loads).join(opened, "load_time", "left").join(closed, "load_time", "left")
+        loads.join(opened, "load_time", "left").join(closed, "load_time", "left")
         .fillna(0, ["opened", "closed"])
     )
     running = Window.orderBy("load_time").rowsBetween(Window.unboundedPreceding, 0)  # one row per load

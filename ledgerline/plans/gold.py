@@ -30,7 +30,7 @@ from ledgerline.operators.history import CREATED, UPDATED, extract_times
 from ledgerline.operators.type1 import LOAD_TIME, UNKNOWN_KEY, type1_fold, with_table_ids, with_unknown
 from ledgerline.session import scratch_path
 from ledgerline.sources.files import write_table
-from ledgerline.sources.landed import extract_rows, latest_extract, read_all_extracts, read_landed
+from ledgerline.sources.landed import extract_rows, latest_extract, latest_extract_time, read_all_extracts, read_landed
 from ledgerline.specs import EXTRACTED_AT
 
 
@@ -222,7 +222,7 @@ def dimension_staging(loads: Loads) -> dict[str, tuple[DataFrame, list[str], lis
     captured = {}
 
     def capture(name):
-        def keep(staged, keys, values, id_col):
+        def keep(staged, keys, values, id_col, stamped_by=None):
             captured[name] = (staged, list(keys), list(values))
             return type1_fold(staged, keys, values, LOAD_TIME).withColumn(id_col, F.lit(0).cast("bigint"))
         return keep
@@ -302,7 +302,11 @@ def build_dims(loads: Loads) -> Dims:
     return Dims(dim_customer(loads), dim_geography(loads), dim_address(loads), dim_order(loads), dim_product(loads))
 
 
-def _sales_staging(loads: Loads, dims_customer: DataFrame, dims_geography: DataFrame) -> DataFrame:
+def _sales_staging(loads: Loads, dims_customer: DataFrame, dims_geography: DataFrame, order_keys: DataFrame | None = None) -> DataFrame:
+    """Order lines of every load with their header's keys; ``order_keys`` adds ``_order_key``.
+
+    All keys meet the headers first, so the lines are shuffled for one join only.
+    """
     cust = _present_keys(loads.rows("customer"), "customer_id", _key_map(dims_customer, "_tf_dim_customer_id", "cust_customer_id"),
                          "_cust_key", "customer_id")
     geo = _present_keys(loads.rows("address"), "address_id", _key_map(dims_geography, "_tf_dim_geography_id", "geo_address_id"),
@@ -314,9 +318,12 @@ def _sales_staging(loads: Loads, dims_customer: DataFrame, dims_geography: DataF
         .join(geo, ["bill_to_address_id", LOAD_TIME], "left")
         .select("sales_order_id", LOAD_TIME, "order_date", "_cust_key", "_geo_key", "_has_header")
     )
+    extra = []
+    if order_keys is not None:
+        headers, extra = headers.join(order_keys, "sales_order_id", "left"), ["_order_key"]
     lines = loads.rows("order_detail").join(headers, ["sales_order_id", LOAD_TIME], "left")
     return lines.select(
-        "sales_order_id", "sales_order_detail_id", "product_id", LOAD_TIME, "_has_header",
+        "sales_order_id", "sales_order_detail_id", "product_id", LOAD_TIME, "_has_header", *extra,
         date_key("order_date").alias("_tf_dim_calendar_id"),
         F.coalesce("_cust_key", F.lit(UNKNOWN_KEY)).cast("bigint").alias("_tf_dim_customer_id"),
         F.coalesce("_geo_key", F.lit(UNKNOWN_KEY)).cast("bigint").alias("_tf_dim_geography_id"),
@@ -338,13 +345,14 @@ def fact_sales(loads: Loads, customer: DataFrame, geography: DataFrame, finish=N
 
 
 def fact_sales_detail(loads: Loads, dims: Dims, finish=None) -> DataFrame:
-    staged = _sales_staging(loads, dims.customer, dims.geography)
     orders = _key_map(dims.order, "_tf_dim_order_id", "order_order_id").select(
         F.col("_nk").alias("sales_order_id"), F.col("_dk").alias("_order_key"))
     products = _present_keys(loads.rows("product"), "product_id", _key_map(dims.product, "_tf_dim_product_id", "prod_product_id"),
                              "_prod_key", "product_id")
+    # Written first, the product keys have a known size: Spark broadcasts them while they are small, and the lines stay in place.
+    products = write_table(products, scratch_path(loads.spark, "product_keys"))
     staged = (
-        staged.join(orders, "sales_order_id", "left")
+        _sales_staging(loads, dims.customer, dims.geography, orders)
         .join(products, ["product_id", LOAD_TIME], "left")
         .withColumn("_tf_dim_order_id", F.when(F.col("_has_header"), F.col("_order_key")).otherwise(F.lit(UNKNOWN_KEY)).cast("bigint"))
         .withColumn("_tf_dim_product_id", F.coalesce("_prod_key", F.lit(UNKNOWN_KEY)).cast("bigint"))
@@ -401,6 +409,11 @@ def _write(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return write_table(df, scratch_path(spark, name))
 
 
+def run_dim_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar, stamped with the newest order extract."""
+    return _write(spark, dim_calendar(spark, latest_extract_time(read_landed(spark, root, specs.ORDER_HEADER))), "dim_calendar")
+
+
 def run_dim_customer(spark: SparkSession, root: str) -> DataFrame:
     return _write(spark, dim_customer(Loads(spark, root)), "dim_customer")
 

@@ -4,10 +4,9 @@ Every report uses inner joins, so rows without a match drop out, and groups
 text exactly as stored.  Money stays decimal end to end; sums are exact and
 rounding is half up, applied once after the sum.
 
-Scale notes: the product and category tables are a fixed catalogue, so they
-are broadcast behind a counted bound; order headers and lines grow with the
-data and are joined by shuffle on their keys, where adaptive execution splits
-the house-account and best-seller hot keys.  Every aggregate is partial
+Scale notes: Spark broadcasts the product and category tables while their size
+in bytes allows it; order headers and lines grow with the data and are counted
+or summed per key before they meet the table that the key points at.  Every aggregate is partial
 (map-side) before its shuffle, and top-k reports use a bounded top-k sort.
 """
 
@@ -17,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import specs
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.sources.landed import read_latest
 
 
@@ -36,7 +34,7 @@ def latest_sql(table: str) -> str:
 
 # ---------------------------------------------------------------- product price list
 def product_price_list(product: DataFrame, category: DataFrame) -> DataFrame:
-    cat = broadcast_if_small(category.select("ProductCategoryID", F.col("Name").alias("CategoryName")))
+    cat = category.select("ProductCategoryID", F.col("Name").alias("CategoryName"))
     return (
         product.join(cat, "ProductCategoryID")
         .select(F.col("Name").alias("ProductName"), F.col("ListPrice").alias("ProductPrice"), "CategoryName")
@@ -134,11 +132,11 @@ SELECT CAST(sum(TotalDue) AS DECIMAL(29,4)) AS FormattedTotalDue FROM {latest_sq
 # ---------------------------------------------------------------- orders per state
 def orders_per_state(header: DataFrame, address: DataFrame) -> DataFrame:
     addr = address.select(F.col("AddressID").alias("BillToAddressID"), "StateProvince")
+    per_address = header.groupBy("BillToAddressID").agg(F.count(F.lit(1)).alias("orders"))  # one row even for the busiest address
     return (
-        header.select("BillToAddressID")
-        .join(addr, "BillToAddressID")
+        per_address.join(addr, "BillToAddressID")
         .groupBy("StateProvince")
-        .agg(F.count(F.lit(1)).alias("NumberOfCommand"))
+        .agg(F.sum("orders").alias("NumberOfCommand"))
         .orderBy("StateProvince")
     )
 
@@ -207,8 +205,8 @@ ORDER BY TotalSales DESC, c.CustomerID LIMIT 3
 
 # ---------------------------------------------------------------- revenue by category
 def revenue_by_category(detail: DataFrame, header: DataFrame, product: DataFrame, category: DataFrame) -> DataFrame:
-    prod = broadcast_if_small(product.select("ProductID", "ProductCategoryID"))
-    cat = broadcast_if_small(category.select("ProductCategoryID", F.col("Name").alias("ProductCategoryName")))
+    prod = product.select("ProductID", "ProductCategoryID")
+    cat = category.select("ProductCategoryID", F.col("Name").alias("ProductCategoryName"))
     orders = header.select("SalesOrderID")
     return (
         detail.select("SalesOrderID", "ProductID", "LineTotal")
@@ -250,7 +248,7 @@ def line_discount(detail: DataFrame) -> F.Column:
 def discount_by_product(detail: DataFrame, product: DataFrame) -> DataFrame:
     per_product = detail.groupBy("ProductID").agg(F.sum(line_discount(detail)).alias("_discount"))
     return (
-        per_product.join(broadcast_if_small(product.select("ProductID", F.col("Name").alias("ProductName"))), "ProductID")
+        per_product.join(product.select("ProductID", F.col("Name").alias("ProductName")), "ProductID")
         .select("ProductID", "ProductName", F.round("_discount", 2).cast("decimal(35,2)").alias("TotalDiscount"))
         .orderBy(F.col("TotalDiscount").desc(), F.col("ProductID").asc())
     )
