@@ -10,10 +10,10 @@ the step before is taken back.  The result equals that of merging by rank.
 from __future__ import annotations
 
 import base64
+import math
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -37,14 +37,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Pieces(dict):
-    """Token ids of pieces seen before; a new piece is encoded when it is looked up."""
+    """Token ids of pieces seen before, packed as 32-bit integers; a new piece is encoded when it is looked up."""
 
     def __init__(self, encode: Callable[[bytes], list[int]]):
         super().__init__()
         self.encode = encode
 
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self.encode(piece.encode())
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(self.encode(piece.encode()), np.int32).tobytes()
         if len(piece) <= 64:
             if len(self) >= CACHE_ENTRIES:
                 self.clear()
@@ -61,78 +61,75 @@ class ByteBpe:
         self.split = regex.compile(PATTERN).findall
         self.pieces = Pieces(self.encode_piece)
         self.pairs: dict[int, bool] = {}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
+        self.reach = max(self.sizes.values())
+        # The longest token that is a proper prefix of each token; -1 if none.
+        self.shorter = {rank: next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), -1) for token, rank in ranks.items()}
         self.trie = ahocorasick.Automaton()
-        self.shorter: dict[int, int] = {}
         for token, rank in ranks.items():
             self.trie.add_word(token.decode("latin-1"), rank)
         self.trie.make_automaton()
+        if any(bytes([byte]) not in ranks for byte in range(256)):
+            raise ValueError("the vocabulary lacks a byte")
 
     def merge(self, data: bytes) -> list[int]:
         """Merge by rank, the definition of BPE; used on short strings only."""
+        rank_of, never = self.ranks.get, math.inf
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks) * 2), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-            if rank >= len(self.ranks) * 2:
-                break
+        joined = [rank_of(data[i:i + 2], never) for i in range(len(data) - 1)]
+        while joined and (least := min(joined)) < never:
+            at = joined.index(least)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del joined[at]
+            for i in range(max(at - 1, 0), min(at + 1, len(joined))):
+                joined[i] = rank_of(parts[i] + parts[i + 1], never)
         return [self.ranks[part] for part in parts]
 
     def compatible(self, left: int, right: int) -> bool:
-        """Whether merging the joined strings leaves exactly these tokens."""
-        key = left << 32 | right
-        known = self.pairs.get(key)
-        if known is None:
-            if len(self.pairs) >= CACHE_ENTRIES:
-                self.pairs.clear()
-            known = self.pairs[key] = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
-        return known
-
-    def next_shorter(self, token: int) -> int:
-        """The longest token that is a proper prefix of ``token``; -1 if none."""
-        if token not in self.shorter:
-            data = self.tokens[token]
-            self.shorter[token] = next((self.ranks[data[:n]] for n in range(len(data) - 1, 0, -1) if data[:n] in self.ranks), -1)
-        return self.shorter[token]
+        """Whether merging the joined strings leaves exactly these tokens; a negative ``left`` stands for the start."""
+        if len(self.pairs) >= CACHE_ENTRIES:
+            self.pairs.clear()
+        tokens = [left, right] if left >= 0 else [right]
+        fits = self.pairs[left << 32 | right] = self.merge(b"".join(map(self.tokens.__getitem__, tokens))) == tokens
+        return fits
 
     def encode_piece(self, data: bytes) -> list[int]:
         if data in self.ranks:
             return [self.ranks[data]]
-        longest = [-1] * len(data)
-        for end, rank in self.trie.iter(data.decode("latin-1")):
-            longest[end + 1 - len(self.tokens[rank])] = rank  # later ends overwrite shorter matches
+        sizes, shorter, known = self.sizes, self.shorter, self.pairs.get
+        chars, matches, size, reach = data.decode("latin-1"), self.trie.iter_long, len(data), self.reach
         result: list[int] = []
-        dead = bytearray(len(data) + 1)  # places from which no valid rest was found
-        at, token = 0, longest[0]
-        while at < len(data):
+        dead = bytearray(size + 1)  # places from which no valid rest was found
+        at, last = 0, -1
+        _, token = next(matches(chars[:reach]))  # every byte is a token, so the longest match begins right here
+        while at < size:
             while token >= 0:
-                end = at + len(self.tokens[token])
-                if not dead[end] and (self.compatible(result[-1], token) if result else self.merge_alone(token)):
-                    break
-                token = self.next_shorter(token)
+                end = at + sizes[token]
+                if not dead[end]:
+                    fits = known(last << 32 | token)
+                    if fits or fits is None and self.compatible(last, token):
+                        break
+                token = shorter[token]
             if token >= 0:
                 result.append(token)
-                at = end
-                token = longest[at] if at < len(data) else -1
+                at, last = end, token
+                if at < size:
+                    _, token = next(matches(chars[at:at + reach]))
             elif result:
+                # Take the last step back and go on with a shorter token there.
                 dead[at] = 1
-                token = result.pop()
-                at -= len(self.tokens[token])
+                at -= sizes[last]
+                token = shorter[result.pop()]
+                last = result[-1] if result else -1
             else:
-                raise ValueError("the vocabulary lacks a byte of the text")
+                raise ValueError("no merges of the vocabulary give this text")
         return result
 
-    def merge_alone(self, token: int) -> bool:
-        """Whether a token comes out of merging its own bytes."""
-        key = -1 - token
-        if key not in self.pairs:
-            self.pairs[key] = self.merge(self.tokens[token]) == [token]
-        return self.pairs[key]
-
-    def ids(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self.pieces.__getitem__, self.split(text)))
+    def ids(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.split(text))), np.int32)
 
     def encode(self, text: str) -> list[int]:
-        return list(self.ids(text))
+        return self.ids(text).tolist()
 
 
 def decoder(ranks: dict[bytes, int]) -> Callable[[list[int]], bytes]:
@@ -160,7 +157,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
 
     def start():
         ids = _coder(ranks).ids
-        return lambda text: (np.fromiter(ids(text), np.int32),)
+        return lambda text: (ids(text),)
 
     return map_texts(docs, id_col, text_col, "tokens array<int>", start)
 
