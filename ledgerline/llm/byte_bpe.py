@@ -13,7 +13,7 @@ import base64
 import math
 import os
 from collections.abc import Callable
-from functools import cache
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -138,12 +138,12 @@ def decoder(ranks: dict[bytes, int]) -> Callable[[list[int]], bytes]:
     return lambda ids: b"".join(map(token, ids))
 
 
-@cache
+@lru_cache(maxsize=1)  # workers outlive jobs: keep the latest only
 def _coder(ranks) -> ByteBpe:
     return ByteBpe(ranks.value)
 
 
-@cache
+@lru_cache(maxsize=1)  # workers outlive jobs: keep the latest only
 def _decoder(ranks) -> Callable[[list[int]], bytes]:
     return decoder(ranks.value)
 
