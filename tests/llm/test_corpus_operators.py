@@ -154,3 +154,31 @@ def test_licenses_own_inherited_and_none(spark):
     assert {i: got[i] for i in range(1, 8)} == {1: ("MIT", "own"), 2: ("Apache-2.0", "inherited"), 3: ("Apache-2.0", "own"), 4: ("CC-BY-NC-4.0", "own"), 5: (None, None), 6: (None, None), 7: ("MIT", "inherited")}
     assert len(got) == 57
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, path string, text string")).count() == 0
+
+
+def test_licenses_of_full_texts_headers_and_tags(spark):
+    # Copyright holders are made up for the test.
+    comment = lambda text: "".join(f"# {line}\n" for line in text.splitlines()) + "import os\n" + "value = os.name\n" * 50
+    holder = "Copyright (c) 2020, Jo Sample. All rights reserved.\n\n"
+    rows, want = [], {}
+
+    def add(path, text, license):
+        rows.append((len(rows), path, text))
+        want[len(rows) - 1] = license
+
+    for path in sorted(licenses.FULL_TEXTS.glob("*.txt")):
+        add(f"{path.stem}/LICENSE", holder + path.read_text(), path.stem)
+        add(f"{path.stem}/a/b.py", "x = 1", path.stem)
+        add(f"heads/{path.stem}.py", comment(holder + path.read_text()), path.stem)
+    gnu = """This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\nthe Free Software Foundation, either version {} of the License, or\n(at your option) any later version."""
+    add("h/a.py", comment("Copyright 2020 Jo Sample\n\n" + gnu.format("General Public License", 3)), "GPL-3.0")
+    add("h/b.py", comment(gnu.format("Lesser General Public License", "2.1")), "LGPL-2.1")
+    add("h/c.c", "/* SPDX-License-Identifier: MIT */\nint x;", "MIT")
+    add("h/d.c", "// SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0\nint x;", "GPL-2.0 WITH Classpath-exception-2.0")
+    add("h/e.txt", "Copyright (c) 2020 X. All rights reserved.", "Proprietary")
+    add("i/COPYING", "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n\n" + (licenses.FULL_TEXTS / "GPL-3.0.txt").read_text().split("\n", 3)[3], "AGPL-3.0")
+    add("j/COPYING", "GNU GENERAL PUBLIC LICENSE", "GPL")
+    add("k/LICENSE", "You may read the guide to this house and the list of all rooms in it.\n" * 30, None)
+    rows += [(1000 + i, f"r/{i}", "filler of other words") for i in range(50)]
+    got = {r.doc_id: r.license for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert {i: got[i] for i in want} == want
