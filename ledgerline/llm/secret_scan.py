@@ -26,18 +26,29 @@ FORMATS = [
 _HEX_RUN = re.compile(r"[0-9a-f]{32,}")
 _KEYWORD = re.compile(r"passw|secret|token|api", re.I | re.A)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Character classes of a candidate, with the bits per character that a random window of it exceeds.
-CLASSES = [(re.compile(r"[0-9]+"), math.inf), (re.compile(r"[0-9a-fA-F]+"), 2.9), (re.compile(r"[A-Za-z]+"), math.inf), (re.compile(r".+"), 3.7)]
+# Character classes of a candidate, with the bits per character that 97 to 99 of 100 random windows of it exceed.
+CLASSES = [(re.compile(r"[0-9]+"), 2.5), (re.compile(r"[0-9a-fA-F]+"), 2.9), (re.compile(r"[A-Za-z]+"), 3.2), (re.compile(r".+"), 3.7)]
 WINDOW = 20
-# UUIDs, dates with times, file paths and words joined by hyphens or underscores.
-ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|\d{4}-\d\d-\d\d[-_T0-9]*|/?([A-Za-z]+[/_-]+)*[A-Za-z]*[0-9]{0,4}")
+_FRACTION = re.compile(r"[0-9]\.$")  # before the decimals of a number
+# UUIDs, and dates with times.
+ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|\d{4}-\d\d-\d\d[-_T0-9]*")
+# File paths and words joined by hyphens, underscores or capitals, if their letters follow each other as in words.
+JOINED_WORDS = re.compile(r"/?([A-Za-z]+[/_-]+)*[A-Za-z]*[0-9]{0,4}")
+_LETTER_PAIR = re.compile(r"(?=([A-Za-z]{2}))")
+# The 240 commonest letter pairs of words in several European languages: a letter, then those that follow it.
+_FOLLOWERS = (
+    "abcdfghiklmnprstuvwy baeilorsu cacehiklortu daeiorsu eabcdefgilmnoprstuvwxy faefiloru gaehiloru haeiortu iabcdefglmnoprstvz jaeou kaeis ladeilostuy "
+    "mabeimopu nacdefgiknostuv oabcdgiklmnoprstuvw paehiloprstu qu racdegiklmnorstuvy sacehilopstu taehilorstuy uabcdegilmnprst vaeio waeio yes ze"
+)
+_COMMON_PAIRS = {group[0] + other for group in _FOLLOWERS.split() for other in group[1:]}
+LEAST_COMMON = 0.65  # share of common pairs: nearly all long words have more, 2 of 100 random strings do
 
 
 def random_window(text: str, limit: float, width: int = WINDOW) -> bool:
     """Whether some window of ``width`` characters has more bits of entropy per character than ``limit``."""
     if math.isinf(limit):
         return False
-    cost = [0.0] + [n * math.log2(n) for n in range(1, width + 1)]
+    cost = [0.0] + [n * math.log2(n) for n in range(1, width + 2)]
     counts: dict[str, int] = {}
     total = 0.0
     for i, char in enumerate(text):
@@ -54,6 +65,15 @@ def random_window(text: str, limit: float, width: int = WINDOW) -> bool:
     return False
 
 
+def like_words(text: str) -> bool:
+    """Whether ``text`` consists of joined words: most letter pairs are common, and few go from small to capital."""
+    if not JOINED_WORDS.fullmatch(text):
+        return False
+    pairs = _LETTER_PAIR.findall(text)
+    common = sum(pair.lower() in _COMMON_PAIRS and not (pair[0].islower() and pair[1].isupper()) for pair in pairs)
+    return common >= LEAST_COMMON * len(pairs)
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """Spans as (start, order of the kind, end), sorted; the last kind is ``entropy``."""
     spans = []
@@ -66,7 +86,9 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     for m in CANDIDATE.finditer(text):
         while at < len(known) and known[at][1] <= m.start():
             at += 1
-        if at < len(known) and known[at][0] < m.end() or ALLOWED.fullmatch(m[0]):
+        if at < len(known) and known[at][0] < m.end() or ALLOWED.fullmatch(m[0]) or like_words(m[0]):
+            continue
+        if m[0].isdigit() and _FRACTION.search(text, max(m.start() - 2, 0), m.start()):
             continue
         if random_window(m[0], next(limit for chars, limit in CLASSES if chars.fullmatch(m[0]))):
             spans.append((m.start(), len(FORMATS), m.end()))
