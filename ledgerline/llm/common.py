@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_dir
 
+# Thai, Lao, Burmese, Khmer, Chinese and Japanese characters: their words are not set apart, so each character counts as one.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there."""

@@ -125,6 +125,18 @@ def test_repeated_units_are_cut_with_their_offsets(spark):
     assert repeated_units.remove_repeated_units(docs_of(spark, ["x"]).where("false")).count() == 0
 
 
+def test_repeated_lines_and_paragraphs_of_short_sentences_are_cut(spark):
+    line = "Who is there? It is me. Come in. Sit down now."
+    verse = "the moon is up\nthe lake is still\n  no wind at all"
+    chinese = "今天天气很好我们去公园。"
+    texts = [f"{line}\nfirst\n\n{verse}\n\n{chinese}", f"second\n{line}\n\n{verse}\n\nend {chinese}", "Who is there? It is me.\nthe moon is up"]
+    got = {r.doc_id: r for r in repeated_units.remove_repeated_units(docs_of(spark, texts)).collect()}
+    assert got[0].text == texts[0] and got[2].text == texts[2]
+    assert got[1].text == f"second\n\n\n\n\nend {chinese}"
+    again = {r.doc_id: r.text for r in repeated_units.remove_repeated_units(docs_of(spark, [chinese, f"前。{chinese}"])).collect()}
+    assert again == {0: chinese, 1: "前。"}
+
+
 def test_mixture_meets_repeat_limit_and_keeps_all(spark):
     big, small = docs_of(spark, ["w " * 10] * 900, "big"), docs_of(spark, ["w " * 10] * 100, None).withColumn("doc_id", F.col("doc_id") + 5000)
     plan = mixing.mixture_plan(big.union(small), max_repeats=2.0).collect()
