@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import materialize
+from ledgerline.llm.common import UNSPACED, materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = rf"[^\x20\x09-\x0D{UNSPACED}]+|[{UNSPACED}]"
 
 
 def _repeated(places: DataFrame, key: list[str]) -> DataFrame:
@@ -50,7 +50,8 @@ def _shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
 def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Maximal line runs that repeat an earlier place: ``doc_id``, ``first_line``, ``end_line`` (exclusive).
 
-    A run counts from ``min_words`` words on, whatever its number of lines.
+    A run counts from ``min_words`` words on, whatever its number of lines.  In
+    scripts without spaces each character counts as a word.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line")).select(
         "doc_id", "pos", F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"), F.regexp_count("line", F.lit(WORD)).alias("words"))

@@ -109,6 +109,13 @@ def test_line_runs_match_plain_dedup(spark):
         assert got == dict(enumerate(plain_line_dedup(texts, words)))
 
 
+def test_line_runs_count_characters_of_text_without_spaces(spark):
+    shared = "今天天气很好我们去公园散步然后回家吃饭\nวันนี้อากาศดีเราไปเดินเล่นที่สวนสาธารณะ"
+    texts = [f"a\n{shared}\nb", f"c\n{shared}\nd", f"e\n{shared[:19]}\nf"]
+    got = {r.doc_id: r.text for r in line_runs.remove_repeated_runs(docs_of(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "c\nd", 2: texts[2]}
+
+
 def test_line_runs_of_empty_and_repeated_rows(spark):
     assert line_runs.remove_repeated_runs(docs_of(spark, ["x"]).where("false")).count() == 0
     docs = docs_of(spark, ["only line here " * 30, "other"])
