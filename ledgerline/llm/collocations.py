@@ -33,32 +33,28 @@ def pieces(text: str) -> Iterator[list[bytes]]:
         yield piece.split()
 
 
-def _count(docs: DataFrame, items: Callable[[list[bytes]], Iterator], names: list[str]) -> DataFrame:
-    """Count what ``items`` makes of every piece: ``lang``, ``names`` and ``n``, one or more rows for each."""
+def _count(docs: DataFrame, items: Callable[[list[bytes]], Iterator], written: Callable[[bytes, Counter], list[list[bytes]]], names: list[str]) -> DataFrame:
+    """Count what ``items`` makes of every piece: a row or more for each, with ``n`` and the columns ``names`` that ``written`` gives, language included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, Counter] = defaultdict(Counter)
+        found: dict[bytes, Counter] = defaultdict(Counter)
 
         def passed_on():
             for lang, counts in found.items():
-                columns = zip(*counts, strict=True) if len(names) > 1 else [counts]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), *(pa.array(list(c), pa.string()) for c in columns),
-                                                  pa.array(list(counts.values()), pa.int64())], names=["lang", *names, "n"])
+                columns = [pa.array(column, pa.string()) for column in written(lang, counts)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(list(counts.values()), pa.int64())], names=[*names, "n"])
             found.clear()
 
         for batch in batches:
             for lang, text in zip(*batch.columns, strict=True):
-                counts = found[lang.as_py()]
+                lang = lang.as_py().encode()
                 for words in pieces(text.as_py()):
-                    counts.update(items(words))
-                    if len(counts) >= COUNTED_AT_ONCE:
+                    found[lang].update(items(words))
+                    if len(found[lang]) >= COUNTED_AT_ONCE:
                         yield from passed_on()
-                        counts = found[lang.as_py()]
-                if not counts:
-                    del found[lang.as_py()]
         yield from passed_on()
 
-    texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return texts.mapInArrow(run, f"lang string, {', '.join(f'{name} string' for name in names)}, n long")
+    texts = docs.where("text is not null").select(F.url_encode(F.coalesce("lang", F.lit("und"))).alias("lang"), "text")
+    return texts.mapInArrow(run, f"{', '.join(f'{name} string' for name in names)}, n long")
 
 
 def _suffixes(words: list[bytes]) -> Iterator[tuple[bytes, bytes, bytes]]:
@@ -83,18 +79,18 @@ def _read_leaves(min_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang, first, second, third, n = batch.columns
+            pair, third, n = batch.columns
             if not len(n):
                 continue
-            pair = _changes(first, second, lang)
-            for begins, last_word in ((pair, None), (pair | _changes(third), third)):
+            new_pair = _changes(pair)
+            for begins, last_word in ((new_pair, None), (new_pair | _changes(third), third)):
                 starts = np.flatnonzero(begins)
                 totals = np.add.reduceat(n.to_numpy(), starts)
                 kept = totals >= min_count
                 kept[[0, -1]] = True
                 at = pa.array(starts[kept])
                 word = pa.nulls(len(at), pa.string()) if last_word is None else last_word.take(at)
-                found = pa.RecordBatch.from_arrays([lang.take(at), first.take(at), second.take(at), word, pa.array(totals[kept])], names=["lang", "first", "second", "third", "n"])
+                found = pa.RecordBatch.from_arrays([pair.take(at), word, pa.array(totals[kept])], names=["pair", "third", "n"])
                 yield found if last_word is None else found.filter(pc.not_equal(word, ""))
 
     return run
@@ -106,15 +102,22 @@ def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int) -> DataFram
     ``words`` counts every single word.  Suffixes are counted before they are
     shuffled, so a common phrase takes few rows.
     """
+    spark = docs.sparkSession
     total = words.agg(F.sum("n")).first()[0] or 0
     groups = min(MOST_GROUPS, total // BUDGET + 1)
     # Fewer than four words a group can be that common.
-    common = words.where(F.col("n") > total / (4 * groups)).select("lang", F.col("word").alias("first"), F.lit(True).alias("long_prefix"))
-    suffixes = _count(docs, _suffixes, ["first", "second", "third"]).join(F.broadcast(common), ["lang", "first"], "left")
-    dealt = suffixes.repartition(groups, "lang", "first", F.when(F.col("long_prefix"), F.col("second")))
-    leaves = dealt.select("lang", "first", "second", "third", "n").sortWithinPartitions("first", "second", "lang", "third")
-    nodes = leaves.mapInArrow(_read_leaves(min_count), "lang string, first string, second string, third string, n long")
-    return nodes.groupBy("lang", "first", "second", "third").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    common = spark.sparkContext.broadcast({(r.lang.encode(), r.word.encode()) for r in words.where(F.col("n") > total / (4 * groups)).collect()})
+
+    def written(lang: bytes, counts: Counter) -> list[list[bytes]]:
+        # The prefix that a suffix is dealt by ends at the first space: a tab after a common word extends it by the next one.
+        own = {word for of, word in common.value if of == lang}
+        return [[b"%b\n%b%b%b" % (lang, a, b"\t" if a in own else b" ", b) for a, b, _ in counts], [c for *_, c in counts]]
+
+    dealt = _count(docs, _suffixes, written, ["pair", "third"]).repartition(groups, F.substring_index("pair", " ", 1))
+    nodes = dealt.sortWithinPartitions("pair", "third").mapInArrow(_read_leaves(min_count), "pair string, third string, n long")
+    word = F.split("pair", "[\n\t ]")
+    return nodes.groupBy("pair", "third").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select(
+        word[0].alias("lang"), word[1].alias("first"), word[2].alias("second"), "third", "n")
 
 
 def _score(a: str, left: str, right: str) -> Column:
@@ -135,7 +138,7 @@ def collocations(docs: DataFrame, min_count: int = 10, top: int = 2000, covered:
     words of the language) and ``score``.  Ties go to the commoner phrase, then to
     the smaller one.  Null texts have no words; a null language is ``und``.
     """
-    words = materialize(_count(docs, iter, ["word"]).groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    words = materialize(_count(docs, iter, lambda lang, counts: [[lang] * len(counts), list(counts)], ["lang", "word"]).groupBy("lang", "word").agg(F.sum("n").alias("n")))
     phrases = materialize(phrase_counts(docs, words, min_count))
     known = words.where(F.col("n") >= min_count)
     single = lambda word, count: known.select("lang", F.col("word").alias(word), F.col("n").alias(count))
@@ -156,7 +159,7 @@ def collocations(docs: DataFrame, min_count: int = 10, top: int = 2000, covered:
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = short.unionByName(long).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    return best.join(totals, "lang").select(F.url_decode("lang").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def run_collocations(spark: SparkSession, root: str) -> DataFrame:
