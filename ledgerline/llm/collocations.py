@@ -17,8 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from ledgerline.llm.common import materialize
+from ledgerline.llm.common import key_filter, materialize, may_hold
 
 BUDGET = 1_000_000  # suffixes of a group, some 100 MB while they are sorted
 MOST_GROUPS = 50_000  # beyond it groups outgrow the budget, and sorting them spills to disk
@@ -33,15 +34,15 @@ def pieces(text: str) -> Iterator[list[bytes]]:
         yield piece.split()
 
 
-def _count(docs: DataFrame, items: Callable[[list[bytes]], Iterator], written: Callable[[bytes, Counter], list[list[bytes]]], names: list[str]) -> DataFrame:
-    """Count what ``items`` makes of every piece: a row or more for each, with ``n`` and the columns ``names`` that ``written`` gives, language included."""
+def _count(docs: DataFrame, items: Callable[[list[bytes]], Iterator], written: Callable[[bytes, Counter], list[list]], names: list[str]) -> DataFrame:
+    """Count what ``items`` makes of every piece; ``written`` turns the counts of a language into the columns ``names`` and ``n``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[bytes, Counter] = defaultdict(Counter)
 
         def passed_on():
             for lang, counts in found.items():
-                columns = [pa.array(column, pa.string()) for column in written(lang, counts)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(list(counts.values()), pa.int64())], names=[*names, "n"])
+                *columns, n = written(lang, counts)
+                yield pa.RecordBatch.from_arrays([*(pa.array(column, pa.string()) for column in columns), pa.array(n, pa.int64())], names=[*names, "n"])
             found.clear()
 
         for batch in batches:
@@ -100,7 +101,9 @@ def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int) -> DataFram
     """Phrases of two (``third`` is null) and three words that occur ``min_count`` times or more in a language.
 
     ``words`` counts every single word.  Suffixes are counted before they are
-    shuffled, so a common phrase takes few rows.
+    shuffled, so a common phrase takes few rows.  No phrase is commoner than its
+    words: suffixes end before a word too rare for the result.  Rare words are
+    told by a filter of fixed size, which lets some of them through.
     """
     spark = docs.sparkSession
     total = words.agg(F.sum("n")).first()[0] or 0
@@ -108,10 +111,16 @@ def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int) -> DataFram
     # Fewer than four words a group can be that common.
     common = spark.sparkContext.broadcast({(r.lang.encode(), r.word.encode()) for r in words.where(F.col("n") > total / (4 * groups)).collect()})
 
-    def written(lang: bytes, counts: Counter) -> list[list[bytes]]:
+    frequent = spark.sparkContext.broadcast(key_filter(words.where(F.col("n") >= min_count).select(F.xxhash64("word", "lang").alias("key"))))
+
+    def written(lang: bytes, counts: Counter) -> list[list]:
+        seen = list({word for suffix in counts for word in suffix})
+        keys = np.array([xxh64_intdigest(lang, xxh64_intdigest(word, 42)) for word in seen], np.uint64)
+        kept = {word for word, passed in zip(seen, may_hold(frequent.value, keys), strict=True) if passed}
         # The prefix that a suffix is dealt by ends at the first space: a tab after a common word extends it by the next one.
         own = {word for of, word in common.value if of == lang}
-        return [[b"%b\n%b%b%b" % (lang, a, b"\t" if a in own else b" ", b) for a, b, _ in counts], [c for *_, c in counts]]
+        rows = [(b"%b\n%b%b%b" % (lang, a, b"\t" if a in own else b" ", b), c if c in kept else b"", n) for (a, b, c), n in counts.items() if a in kept and b in kept]
+        return list(zip(*rows, strict=True)) or [[], [], []]
 
     dealt = _count(docs, _suffixes, written, ["pair", "third"]).repartition(groups, F.substring_index("pair", " ", 1))
     nodes = dealt.sortWithinPartitions("pair", "third").mapInArrow(_read_leaves(min_count), "pair string, third string, n long")
@@ -138,7 +147,7 @@ def collocations(docs: DataFrame, min_count: int = 10, top: int = 2000, covered:
     words of the language) and ``score``.  Ties go to the commoner phrase, then to
     the smaller one.  Null texts have no words; a null language is ``und``.
     """
-    words = materialize(_count(docs, iter, lambda lang, counts: [[lang] * len(counts), list(counts)], ["lang", "word"]).groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    words = materialize(_count(docs, iter, lambda lang, counts: [[lang] * len(counts), list(counts), list(counts.values())], ["lang", "word"]).groupBy("lang", "word").agg(F.sum("n").alias("n")))
     phrases = materialize(phrase_counts(docs, words, min_count))
     known = words.where(F.col("n") >= min_count)
     single = lambda word, count: known.select("lang", F.col("word").alias(word), F.col("n").alias(count))

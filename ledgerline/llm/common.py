@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,24 @@ from ledgerline.session import checkpoint_dir
 # Thai, Lao, Burmese, Khmer, Chinese and Japanese characters: their words are not set apart, so each character counts as one.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 
+FILTER_BITS = 25  # 4 MB, however many keys there are
+
+
+def key_filter(keyed: DataFrame) -> np.ndarray:
+    """A filter of fixed size for the column ``key`` (a 64-bit hash): one bit for each range of keys that holds any."""
+    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS + 6)
+    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS).bitwiseAND(F.lit(63)).cast("int")
+    rows = keyed.groupBy(slot.alias("slot")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")).toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bits[rows["slot"].to_numpy()] = rows["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def may_hold(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys the filter lets through: all that it was made of, and some others."""
+    bits = keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return known[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1) == 1
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there."""

@@ -18,13 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import materialize
+from ledgerline.llm.common import key_filter, materialize, may_hold
 
 RUNS = re.compile("[a-zÀ-ÿ]+").findall
 SYMBOLS = 8
 BASE = 0x9E3779B97F4A7C15  # keys are polynomials in this odd number, modulo 2^64
 INVERSE = pow(BASE, -1, 1 << 64)
-FILTER_BITS = 25  # 4 MB, whatever the size of the vocabulary
 BLOCK = 1 << 22  # neighbours written out at once
 COUNTED_AT_ONCE = 500_000  # different words counted before they are passed on
 
@@ -99,16 +98,6 @@ def neighbourhoods(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 yield places[rows], np.ascontiguousarray(keys[rows, columns]).view(np.int64)
 
 
-def _filter_of(keyed: DataFrame) -> np.ndarray:
-    """A bit for each range of keys that holds a word."""
-    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS + 6)
-    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS).bitwiseAND(F.lit(63)).cast("int")
-    rows = keyed.groupBy(slot.alias("slot")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[rows["slot"].to_numpy()] = rows["bits"].to_numpy()
-    return bits.view(np.uint64)
-
-
 def near_words(words: DataFrame) -> DataFrame:
     """All ordered pairs of ``word`` and ``near``, one inserted, deleted or replaced letter apart, with their counts ``n`` and ``near_n``.
 
@@ -119,13 +108,12 @@ def near_words(words: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(reduced_keys(batch.column(0).to_pylist()))], names=["word", "n", "key"])
 
     keyed = materialize(words.select("word", "n").mapInArrow(with_key, "word string, n long, key long"))
-    known = words.sparkSession.sparkContext.broadcast(_filter_of(keyed))
+    known = words.sparkSession.sparkContext.broadcast(key_filter(keyed))
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for places, keys in neighbourhoods(batch.column(0).to_pylist()):
-                bits = keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-                kept = known.value[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1) == 1
+                kept = may_hold(known.value, keys)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(places[kept])), batch.column(1).take(pa.array(places[kept])), pa.array(keys[kept])],
                                                  names=["word", "n", "key"])
 
