@@ -13,27 +13,35 @@ order, on top of the state the previous load committed:
   extract times already applied; an extract time older than the last
   committed load is refused;
 * an extract time is loaded only once all sources have landed it, so a late
-  table is waited for and never taken for deleted rows.
+  table is waited for and never taken for deleted rows;
+* the log keeps how many rows of each source a load has seen.  Nothing in a
+  landed table says that an extract is whole, so if rows of a committed extract
+  land later, the next run stops instead of leaving them out.
+
+``load_while_landing`` replays how extracts came in: every load runs as soon as
+its own and all earlier extracts are complete.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import specs
 from ledgerline.functions.columns import ntz
-from ledgerline.operators.history import extract_times, scd2_from_extracts, scd2_merge, with_history_ids
+from ledgerline.operators.history import CREATED, UPDATED, current, scd2_from_extracts, scd2_merge, with_history_ids
 from ledgerline.operators.type1 import LOAD_TIME, scd1_upsert
 from ledgerline.plans import gold
+from ledgerline.plans.bronze import layer_schemas
 from ledgerline.session import run_concurrently, scratch_path
 from ledgerline.sources.files import write_table
 from ledgerline.sources.landed import latest_extract, read_landed
 from ledgerline.sources.paths import path_exists
-from ledgerline.specs import EXTRACTED_AT
+from ledgerline.specs import EXTRACTED_AT, LANDED_AT
 
 GOLD_TABLES = ["dim_calendar", "dim_geography", "dim_customer", "dim_address", "dim_order", "dim_product",
                "dim_product_category", "fact_sales", "fact_sales_detail", "fact_shipping", "fact_product"]
@@ -58,6 +66,9 @@ def check_resolvable(fact: DataFrame, column: str, dim: DataFrame, dim_key: str,
 def initial_load(spark: SparkSession, landed_root: str, warehouse_root: str) -> DataFrame:
     """Build bronze, silver and gold from empty out of the newest extracts, as one load."""
     t = gold.Loads(spark, landed_root, latest_only=True).load_time()
+    schemas = layer_schemas(spark, landed_root)
+    run_concurrently({name: lambda path=f"{warehouse_root}/{layer}/{name}", schema=schema: write_table(spark.createDataFrame([], schema), path)
+                      for layer in ("silver", "gold") for name, schema in schemas[layer].items()})
 
     def bronze_copy(spec):
         newest = latest_extract(read_landed(spark, landed_root, spec), spec.keys).drop(EXTRACTED_AT)
@@ -94,27 +105,27 @@ def initial_load(spark: SparkSession, landed_root: str, warehouse_root: str) ->
     facts = run_concurrently({n: (lambda n=n, build=build: write_table(build(), f"{warehouse_root}/gold/{n}"))
                               for n, build in fact_builds.items()})
     calendar = write_table(gold.dim_calendar(spark, t), f"{warehouse_root}/gold/dim_calendar")
-    _check_star(dims_out, facts)
+    check_star({"dim_calendar": calendar, **dims_out, **facts})
     tables = {**silver, "dim_calendar": calendar, **dims_out, **facts}
     return _counts(spark, {n: tables[n] for n in TABLES})
 
 
-# Natural key of each dimension and fact, and the dimension that each fact key points at.
-UNIQUE_KEYS = {"dim_customer": ["cust_customer_id"], "dim_geography": ["geo_address_id"], "dim_address": ["addr_address_id"],
-               "dim_order": ["order_order_id"], "dim_product": ["prod_product_id"], "fact_sales": gold.LINE_KEYS,
-               "fact_sales_detail": gold.LINE_KEYS, "fact_shipping": ["sales_order_id"]}
-KEY_OWNERS = {"_tf_dim_customer_id": "dim_customer", "_tf_dim_geography_id": "dim_geography", "_tf_dim_address_id": "dim_address",
-              "_tf_dim_order_id": "dim_order", "_tf_dim_product_id": "dim_product"}
+# Key of each dimension and fact, and the dimension that each fact key points at.
+UNIQUE_KEYS = {"dim_calendar": ["_tf_dim_calendar_id"], "dim_customer": ["cust_customer_id"], "dim_geography": ["geo_address_id"],
+               "dim_address": ["addr_address_id"], "dim_order": ["order_order_id"], "dim_product": ["prod_product_id"],
+               "dim_product_category": ["prod_product_id"], "fact_sales": gold.LINE_KEYS, "fact_sales_detail": gold.LINE_KEYS,
+               "fact_shipping": ["sales_order_id"], "fact_product": ["product_id", "_tf_dim_calendar_id"]}
+KEY_OWNERS = {"_tf_dim_calendar_id": "dim_calendar", "_tf_dim_customer_id": "dim_customer", "_tf_dim_geography_id": "dim_geography",
+              "_tf_dim_address_id": "dim_address", "_tf_dim_order_id": "dim_order", "_tf_dim_product_id": "dim_product"}
 
 
-def _check_star(dims: dict[str, DataFrame], facts: dict[str, DataFrame]) -> None:
+def check_star(tables: dict[str, DataFrame]) -> None:
     """Stop when a dimension or fact repeats a key, or a fact key points at no dimension row."""
-    tables = {**dims, **facts}
-    for name, keys in UNIQUE_KEYS.items():
-        check_unique(tables[name], keys, name)
-    for name, fact in facts.items():
-        for column in set(fact.columns) & set(KEY_OWNERS):
-            check_resolvable(fact, column, dims[KEY_OWNERS[column]], column, name)
+    checks = {name: lambda name=name, keys=keys: check_unique(tables[name], keys, name) for name, keys in UNIQUE_KEYS.items()}
+    for name in (n for n in tables if n.startswith("fact_")):
+        for column in set(tables[name].columns) & set(KEY_OWNERS):
+            checks[name, column] = lambda name=name, column=column: check_resolvable(tables[name], column, tables[KEY_OWNERS[column]], column, name)
+    run_concurrently(checks)
 
 
 def run_warehouse_initial_load(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +133,9 @@ def run_warehouse_initial_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- incremental
-LOG_SCHEMA = "load_number int, load_time timestamp_ntz, committed_at timestamp_ntz"
+# ``landed_rows`` and ``open_versions`` count, per source, the extract's rows as landed and its different keys.
+LOG_SCHEMA = ("load_number int, load_time timestamp_ntz, committed_at timestamp_ntz, landed_rows map<string, bigint>, "
+              "open_versions map<string, bigint>, fact_rows bigint")
 
 
 def _log_path(root: str) -> str:
@@ -136,9 +149,24 @@ def committed_loads(spark: SparkSession, warehouse_root: str) -> list:
     return spark.read.schema(LOG_SCHEMA).parquet(_log_path(warehouse_root)).orderBy("load_number").collect()
 
 
-def _landed_times(spark: SparkSession, landed_root: str) -> dict[str, set]:
-    """The extract times that have landed, per source."""
-    return {spec.name: set(extract_times(read_landed(spark, landed_root, spec))) for spec in specs.SOURCES}
+def landings(spark: SparkSession, landed_root: str) -> list:
+    """Per source and extract time: when its last row landed (``landed_at``) and how many have (``rows``)."""
+    counts = [read_landed(spark, landed_root, spec).groupBy(EXTRACTED_AT).agg(F.max(LANDED_AT).alias(LANDED_AT), F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(spec.name).alias("source"), EXTRACTED_AT, LANDED_AT, "rows") for spec in specs.SOURCES]
+    return reduce(DataFrame.unionByName, counts).where(F.col(EXTRACTED_AT).isNotNull()).collect()
+
+
+def _check_committed(spark: SparkSession, landed_root: str, log: list, landed: list) -> None:
+    """Stop when rows of a committed extract have landed since; copies of rows already loaded are harmless."""
+    loads = {r.load_time: r for r in log}
+    for now in landed:
+        load = loads.get(now.extracted_at)
+        if load is None or now.rows <= load.landed_rows[now.source]:
+            continue
+        spec = specs.BY_NAME[now.source]
+        keys = read_landed(spark, landed_root, spec).where(F.col(EXTRACTED_AT) == ntz(now.extracted_at)).select(*spec.keys).distinct().count()
+        if keys != load.open_versions[now.source]:
+            raise ValueError(f"{spec.landed}: the extract of {now.extracted_at} had {load.open_versions[now.source]} keys when it was loaded and has {keys} now")
 
 
 def apply_load(spark: SparkSession, landed_root: str, warehouse_root: str, t, number: int, previous: str | None, first_load) -> None:
@@ -172,8 +200,8 @@ def apply_load(spark: SparkSession, landed_root: str, warehouse_root: str, t, nu
         if old is None:
             return None
 
-        def upsert(staged, keys, values, id_col, stamped_by=None):
-            return scd1_upsert(old, staged.drop(LOAD_TIME), keys, values, id_col, t, stamped_by=stamped_by)
+        def upsert(staged, keys, values, id_col):
+            return scd1_upsert(old, staged.drop(LOAD_TIME), keys, values, id_col, t)
         return upsert
 
     dim_builds = {
@@ -191,54 +219,64 @@ def apply_load(spark: SparkSession, landed_root: str, warehouse_root: str, t, nu
         "fact_shipping": lambda: gold.fact_shipping(loads, dims.order, dims.address, finish_for("fact_shipping")),
         "fact_product": lambda: gold.fact_product(loads, dims.product, finish_for("fact_product")),
     }
-    run_concurrently({n: (lambda n=n, build=build: write_table(build(), f"{out}/{n}")) for n, build in fact_builds.items()})
+    facts = run_concurrently({n: (lambda n=n, build=build: write_table(build(), f"{out}/{n}")) for n, build in fact_builds.items()})
     cal = prev("dim_calendar")
-    write_table(cal if cal is not None else gold.dim_calendar(spark, first_load), f"{out}/dim_calendar")
+    calendar = write_table(cal if cal is not None else gold.dim_calendar(spark, first_load), f"{out}/dim_calendar")
+    check_star({"dim_calendar": calendar, **dims_out, **facts})
 
 
 def incremental_load(spark: SparkSession, landed_root: str, warehouse_root: str, stop_after: int | None = None) -> DataFrame:
-    """Apply every not yet committed extract time in order; return row counts of the final tables.
+    """Apply every not yet committed extract time in order; return row counts of the final tables."""
+    apply_landed(spark, landed_root, warehouse_root, stop_after)
+    return _counts(spark, load_tables(spark, warehouse_root))
+
+
+def apply_landed(spark: SparkSession, landed_root: str, warehouse_root: str, stop_after: int | None = None, now=None) -> None:
+    """Apply every extract time that is complete and not yet committed, in order.
 
-    Constraint inference is switched off while loads are planned: on wide
-    merge plans (a full outer join feeding many conditional columns) it grows
-    exponentially and adds nothing, as every filter here is already explicit.
+    ``now`` replays a moment of the past: an extract whose last row landed later
+    counts as missing.  Constraint inference is switched off while loads are
+    planned: on wide merge plans (a full outer join feeding many conditional
+    columns) it grows exponentially and adds nothing, as every filter here is
+    already explicit.
     """
     key = "spark.sql.constraintPropagation.enabled"
     before = spark.conf.get(key, "true")
     spark.conf.set(key, "false")
     try:
-        return _incremental_load(spark, landed_root, warehouse_root, stop_after)
+        _apply_landed(spark, landed_root, warehouse_root, stop_after, now)
     finally:
         spark.conf.set(key, before)
 
 
-def _incremental_load(spark: SparkSession, landed_root: str, warehouse_root: str, stop_after: int | None) -> DataFrame:
+def _apply_landed(spark: SparkSession, landed_root: str, warehouse_root: str, stop_after: int | None, now) -> None:
     log = committed_loads(spark, warehouse_root)
-    done = {r.load_time for r in log}
     last = log[-1].load_time if log else None
-    landed = _landed_times(spark, landed_root)
-    unseen = sorted(set().union(*landed.values()) - done)
+    seen = [r for r in landings(spark, landed_root) if now is None or r.landed_at <= now]
+    _check_committed(spark, landed_root, log, seen)
+    rows: dict = {}
+    for r in seen:
+        rows.setdefault(r.extracted_at, {})[r.source] = r.rows
+    unseen = sorted(set(rows) - {r.load_time for r in log})
     refused = [t for t in unseen if last is not None and t < last]
     if refused:
         raise ValueError(f"extracts older than the last committed load {last} are refused: {refused}")
     # A load waits until every source has landed: a missing extract would look like deleted rows.
-    pending = list(itertools.takewhile(lambda t: all(t in times for times in landed.values()), unseen))
+    pending = list(itertools.takewhile(lambda t: len(rows[t]) == len(specs.SOURCES), unseen))
     if not log and not pending:
         raise ValueError(f"no extract time has landed for all sources yet; landed so far: {unseen}")
-    first_load = log[0].load_time if log else (pending[0] if pending else None)
+    first_load = log[0].load_time if log else pending[0]
     number = log[-1].load_number if log else 0
-    applied = 0
-    for t in pending:
+    for t in pending[:stop_after]:
         previous = f"{warehouse_root}/loads/{number}" if number else None
-        apply_load(spark, landed_root, warehouse_root, t, number + 1, previous, first_load)
         number += 1
-        record = spark.createDataFrame([(number, t, dt.datetime.utcnow().replace(tzinfo=None))], LOG_SCHEMA)
-        record.write.mode("append").parquet(_log_path(warehouse_root))  # the commit point
-        applied += 1
-        if stop_after is not None and applied >= stop_after:
-            break
-    final = f"{warehouse_root}/loads/{number}"
-    return _counts(spark, {n: spark.read.parquet(f"{final}/{n}") for n in TABLES})
+        apply_load(spark, landed_root, warehouse_root, t, number, previous, first_load)
+        written = f"{warehouse_root}/loads/{number}"
+        opened = reduce(DataFrame.unionByName, [current(spark.read.parquet(f"{written}/{s.silver}")).agg(F.lit(s.name).alias("source"), F.count(F.lit(1)).alias("n"))
+                                                for s in specs.SOURCES]).collect()
+        record = (number, t, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), rows[t], {r.source: r.n for r in opened},
+                  spark.read.parquet(f"{written}/fact_sales").count())
+        spark.createDataFrame([record], LOG_SCHEMA).write.mode("append").parquet(_log_path(warehouse_root))  # the commit point
 
 
 def load_tables(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
@@ -251,3 +289,46 @@ def load_tables(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame
 def run_warehouse_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     return incremental_load(spark, root, scratch_path(spark, "warehouse"))
 
+
+# ---------------------------------------------------------------- loading while extracts land
+def loading_schedule(landed: list) -> list[tuple]:
+    """Per extract time: when all sources had landed it, and when it and all earlier ones were complete (None: not yet)."""
+    by_time: dict = {}
+    for r in landed:
+        by_time.setdefault(r.extracted_at, []).append(r.landed_at)
+    schedule, ready = [], dt.datetime.min
+    for t, moments in sorted(by_time.items()):
+        complete = max(moments) if len(moments) == len(specs.SOURCES) else None
+        ready = max(ready, complete) if ready and complete else None
+        schedule.append((t, complete, ready))
+    return schedule
+
+
+def load_while_landing(spark: SparkSession, landed_root: str, warehouse_root: str) -> DataFrame:
+    """Load each extract time at the moment it could first be loaded, as a scheduler watching the landing zone would.
+
+    Returns a row per extract time: ``load_time``, ``complete_at``, ``loaded_at``, and the open history
+    versions and sales fact rows right after that load.  A stopped run resumes after its last committed load.
+    """
+    schedule = loading_schedule(landings(spark, landed_root))
+    done = {r.load_time for r in committed_loads(spark, warehouse_root)}
+    for moment in sorted({ready for t, _, ready in schedule if ready and t not in done}):
+        apply_landed(spark, landed_root, warehouse_root, now=moment)
+    loads = {r.load_time: (sum(r.open_versions.values()), r.fact_rows) for r in committed_loads(spark, warehouse_root)}
+    return spark.createDataFrame([(*entry, *loads.get(entry[0], (None, None))) for entry in schedule],
+                                 "load_time timestamp_ntz, complete_at timestamp_ntz, loaded_at timestamp_ntz, open_versions bigint, fact_rows bigint")
+
+
+def run_warehouse_load_while_landing(spark: SparkSession, root: str) -> DataFrame:
+    return load_while_landing(spark, root, scratch_path(spark, "warehouse"))
+
+
+# ---------------------------------------------------------------- what a load changed
+def load_effects(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """Rows that the last committed load inserted, updated (in histories: closed) and left alone, per table but the calendar."""
+    t = ntz(committed_loads(spark, warehouse_root)[-1].load_time)
+    new, touched = F.col(CREATED) == t, F.col(UPDATED) == t
+    count = lambda cond, name: F.count_if(cond).alias(name)
+    effects = [table.agg(F.lit(name).alias("table_name"), count(new, "inserted"), count(~new & touched, "updated"), count(~new & ~touched, "unchanged"))
+               for name, table in load_tables(spark, warehouse_root).items() if name != "dim_calendar"]
+    return reduce(DataFrame.unionByName, effects)
