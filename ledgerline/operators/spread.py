@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 MOST_HOT_KEYS = 1000
 
 
-def join_spread(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, slices: int = 32) -> DataFrame:
+def join_spread(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, slices: int = 32, counted: DataFrame | None = None) -> DataFrame:
     """Left join ``rows`` with ``lookup`` (one row per ``key``), without sending a hot key's rows to one task.
 
     Keys that hold more than a thousandth of all rows, fewer than a thousand,
     are dealt into ``slices`` by a hash of the column ``spread_by``, and their
-    lookup rows are copied to every slice.
+    lookup rows are copied to every slice.  ``counted`` may name a cheaper table
+    with the same keys to count them in.
     """
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = rows.count()
+    counted = rows if counted is None else counted
+    counts = counted.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counted.count()
     hot = counts.where(F.col("_n") > total / MOST_HOT_KEYS).select(key, F.lit(slices).alias("_slices"))
     dealt = rows.join(F.broadcast(hot), key, "left").withColumn("_slice", F.coalesce(F.pmod(F.xxhash64(spread_by), F.col("_slices")), F.lit(0)).cast("int"))
     copied = lookup.join(F.broadcast(hot), key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)))
