@@ -26,7 +26,7 @@ from ledgerline.llm.common import map_texts
 WORDS = re.compile(r"\w+").findall
 GRAM = 5
 THRESHOLD = 0.3
-CACHE_WORDS = 500_000  # remembered words per worker; forgetting costs time only
+CACHE_WORDS = 100_000  # remembered words per worker; forgetting costs time only
 
 
 def _grams(word: str) -> list[str]:
