@@ -16,7 +16,9 @@ order, on top of the state the previous load committed:
   table is waited for and never taken for deleted rows;
 * the log keeps how many rows of each source a load has seen.  Nothing in a
   landed table says that an extract is whole, so if rows of a committed extract
-  land later, the next run stops instead of leaving them out.
+  land later, the next run stops instead of leaving them out;
+* tables changed between loads (``replace_tables``) are written beside the old
+  ones and take their place together, by one row in ``<root>/_replaced``.
 
 ``load_while_landing`` replays how extracts came in: every load runs as soon as
 its own and all earlier extracts are complete.
@@ -26,6 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -169,13 +172,13 @@ def _check_committed(spark: SparkSession, landed_root: str, log: list, landed: l
             raise ValueError(f"{spec.landed}: the extract of {now.extracted_at} had {load.open_versions[now.source]} keys when it was loaded and has {keys} now")
 
 
-def apply_load(spark: SparkSession, landed_root: str, warehouse_root: str, t, number: int, previous: str | None, first_load) -> None:
+def apply_load(spark: SparkSession, landed_root: str, warehouse_root: str, t, number: int, previous: dict[str, DataFrame] | None, first_load) -> None:
     """Build every table after the load at ``t`` from the previous version and write them to load folder ``number``."""
     out = f"{warehouse_root}/loads/{number}"
     loads = gold.Loads(spark, landed_root, at=t, first_load=first_load)
 
     def prev(name):
-        return spark.read.parquet(f"{previous}/{name}") if previous else None
+        return previous[name] if previous else None
 
     for spec in specs.SOURCES:
         loads.rows(spec.name)  # build the shared row definitions before threads use them
@@ -268,7 +271,7 @@ def _apply_landed(spark: SparkSession, landed_root: str, warehouse_root: str, st
     first_load = log[0].load_time if log else pending[0]
     number = log[-1].load_number if log else 0
     for t in pending[:stop_after]:
-        previous = f"{warehouse_root}/loads/{number}" if number else None
+        previous = load_tables(spark, warehouse_root) if number else None
         number += 1
         apply_load(spark, landed_root, warehouse_root, t, number, previous, first_load)
         written = f"{warehouse_root}/loads/{number}"
@@ -281,9 +284,27 @@ def _apply_landed(spark: SparkSession, landed_root: str, warehouse_root: str, st
 
 def load_tables(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
     """The tables of the last committed load."""
-    log = committed_loads(spark, warehouse_root)
-    final = f"{warehouse_root}/loads/{log[-1].load_number}"
-    return {n: spark.read.parquet(f"{final}/{n}") for n in TABLES}
+    number = committed_loads(spark, warehouse_root)[-1].load_number
+    paths = {n: f"{warehouse_root}/loads/{number}/{n}" for n in TABLES}
+    if path_exists(spark, f"{warehouse_root}/_replaced"):
+        replaced = spark.read.schema(REPLACED_SCHEMA).parquet(f"{warehouse_root}/_replaced").where(F.col("load_number") == number)
+        for change in replaced.orderBy("change_number").collect():
+            paths |= {n: f"{warehouse_root}/{folder}" for n, folder in change.folders.items()}
+    return {n: spark.read.parquet(path) for n, path in paths.items()}
+
+
+REPLACED_SCHEMA = "load_number int, change_number int, folders map<string, string>"
+
+
+def replace_tables(spark: SparkSession, warehouse_root: str, changed: dict[str, DataFrame]) -> None:
+    """Put changed tables in the place of those of the last committed load, all at once."""
+    number, log = committed_loads(spark, warehouse_root)[-1].load_number, f"{warehouse_root}/_replaced"
+    earlier = spark.read.schema(REPLACED_SCHEMA).parquet(log).count() if path_exists(spark, log) else 0
+    # A folder of its own for each try: what a stopped run left is never read.
+    folders = {name: f"loads/{number}/replaced/{uuid.uuid4().hex[:12]}/{name}" for name in changed}
+    for name, table in changed.items():
+        table.write.parquet(f"{warehouse_root}/{folders[name]}")
+    spark.createDataFrame([(number, earlier + 1, folders)], REPLACED_SCHEMA).write.mode("append").parquet(log)  # the commit point
 
 
 def run_warehouse_incremental_load(spark: SparkSession, root: str) -> DataFrame:
