@@ -9,12 +9,13 @@ The estimate runs as Spark aggregations over all documents.  One concentration
 step bins the rows of a group by distance and sums moments per bin; the nearest
 bins that hold the wanted share of rows give the next estimate.  A group never
 reaches one task: only its bins do, whose number is bounded by the range of a
-double.  Two starts are concentrated and the one of least determinant goes on.
+double.  Estimates are written after each step, so Spark knows how small they
+are and sends them to the rows.  Two starts are concentrated and the one of
+least determinant goes on.
 """
 
 from __future__ import annotations
 
-import math
 from statistics import NormalDist
 
 import numpy as np
@@ -23,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import map_texts, materialize
+from ledgerline.session import scratch_path
+from ledgerline.sources.files import write_table
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -33,7 +36,12 @@ FEATURES = ["log_words", "log_word_length", "symbol_rate", "duplicate_line_share
 FLOORS = [0.25, 0.05, 0.1, 0.1, 0.1]
 DIM = len(FEATURES)
 PAIRS = [(i, j) for i in range(DIM) for j in range(i, DIM)]
-_MODEL = "grp string, start int, centre array<double>, precision array<double>, logdet double"
+SHARE = 0.75  # of a group's rows, the nearest to its centre, that make its estimate
+_MODEL = "grp string, n long, start int, centre array<double>, precision array<double>, logdet double"
+
+
+def _stored(small: DataFrame) -> DataFrame:
+    return write_table(small, scratch_path(small.sparkSession, "estimates"))
 
 
 def text_statistics(text: str) -> tuple[int, ...]:
@@ -79,16 +87,16 @@ def _estimate(n: float, s: np.ndarray, q: np.ndarray) -> tuple[np.ndarray, np.nd
     return mean, cov
 
 
-def _row(grp: str, start: int, centre: np.ndarray, cov: np.ndarray) -> dict:
+def _row(grp: str, n: int, start: int, centre: np.ndarray, cov: np.ndarray) -> dict:
     cov = cov + np.diag(np.square(FLOORS))
     inverse = np.linalg.inv(cov)
-    return {"grp": grp, "start": start, "centre": centre.tolist(),
+    return {"grp": grp, "n": int(n), "start": start, "centre": centre.tolist(),
             "precision": [float(inverse[i, j]) for i, j in PAIRS], "logdet": float(np.linalg.slogdet(cov)[1])}
 
 
 def _concentrate(rows: DataFrame, models: DataFrame, share: float) -> DataFrame:
     """One step: re-estimate each model from the nearest ``share`` of its group."""
-    binned = rows.join(models, "grp").withColumn("bin", F.floor(16 * F.log2(_distance() + 1e-9)).cast("int"))
+    binned = rows.join(models.drop("n"), "grp").withColumn("bin", F.floor(16 * F.log2(_distance() + 1e-9)).cast("int"))
     sums = binned.groupBy("grp", "start", "bin").agg(*_moments([F.col("x")[i] for i in range(DIM)]))
 
     def fit(key: tuple, bins: pd.DataFrame) -> pd.DataFrame:
@@ -97,15 +105,23 @@ def _concentrate(rows: DataFrame, models: DataFrame, share: float) -> DataFrame:
         upto = int(np.searchsorted(total, share * total[-1])) + 1
         centre, cov = _estimate(total[upto - 1], np.sum(bins.s.tolist()[:upto], 0), np.sum(bins.q.tolist()[:upto], 0))
         # The inner share of a normal cloud is too narrow: widen it to the whole.
-        return pd.DataFrame([_row(key[0], int(key[1]), centre, cov / _inner_variance(share))])
+        return pd.DataFrame([_row(key[0], total[-1], int(key[1]), centre, cov / _inner_variance(share))])
 
-    return sums.groupBy("grp", "start").applyInPandas(fit, _MODEL)
+    return _stored(sums.groupBy("grp", "start").applyInPandas(fit, _MODEL))
 
 
-def chi2_quantile(p: float) -> float:
-    """Quantile of chi-squared with one degree of freedom per feature (Wilson and Hilferty)."""
-    v = 2 / (9 * DIM)
-    return DIM * (1 - v + NormalDist().inv_cdf(p) * math.sqrt(v)) ** 3
+def distance_limit(n: Column, tail: float) -> Column:
+    """The squared distance that a share ``tail`` of normal rows exceeds, for an estimate of ``n`` rows.
+
+    An F quantile by Paulson's approximation; with many rows, the chi-squared
+    one.  Estimates of few rows are uncertain, so the limit grows, and is null
+    where they can prove no outlier.
+    """
+    z, used = NormalDist().inv_cdf(1 - tail), n * SHARE
+    free = used - DIM + 1
+    v, w = 2 / (9 * free), 2 / (9 * DIM)
+    a, b, c = (1 - v) * (1 - v) - z * z * v, (1 - v) * (1 - w), (1 - w) ** 2 - z * z * w
+    return F.when((free > 0) & (a > 0), DIM * used / free * F.pow((b + F.sqrt(b * b - a * c)) / a, F.lit(3)))
 
 
 def _inner_variance(share: float) -> float:
@@ -114,11 +130,11 @@ def _inner_variance(share: float) -> float:
     return float(draws[: int(share * len(draws))].mean() / DIM)
 
 
-def mcd_outliers(vectors: DataFrame, share: float = 0.75, steps: int = 5) -> DataFrame:
-    """Add ``distance`` (squared, robust) to rows with ``grp`` and a vector ``x``."""
+def mcd_outliers(vectors: DataFrame, share: float = SHARE, steps: int = 5) -> DataFrame:
+    """Add ``distance`` (squared, robust) and the group's row count ``n`` to rows with ``grp`` and a vector ``x``."""
     axes = [F.col("x")[i] for i in range(DIM)]
-    quantiles = vectors.groupBy("grp").agg(
-        F.array(*[F.percentile_approx(c, F.lit([0.25, 0.5, 0.75]), F.lit(1000)) for c in axes]).alias("quartiles"))
+    quantiles = _stored(vectors.groupBy("grp").agg(
+        F.array(*[F.percentile_approx(c, F.lit([0.25, 0.5, 0.75]), F.lit(1000)) for c in axes]).alias("quartiles")))
     scaled = vectors.join(quantiles, "grp")
     squashed = [F.tanh((axes[i] - F.col("quartiles")[i][1])
                        / F.greatest((F.col("quartiles")[i][2] - F.col("quartiles")[i][0]) / 1.349, F.lit(FLOORS[i])))
@@ -131,17 +147,17 @@ def mcd_outliers(vectors: DataFrame, share: float = 0.75, steps: int = 5) -> Dat
         scale = np.maximum((high - low) / 1.349, FLOORS)
         _, cov = _estimate(seed.n, np.array(seed.s), np.array(seed.q))
         deviation = np.sqrt(np.maximum(np.diag(cov), 1e-6))
-        return pd.DataFrame([_row(key[0], 0, centre, np.diag(scale**2)),
-                             _row(key[0], 1, centre, (cov / np.outer(deviation, deviation)) * np.outer(scale, scale))])
+        return pd.DataFrame([_row(key[0], seed.n, 0, centre, np.diag(scale**2)),
+                             _row(key[0], seed.n, 1, centre, (cov / np.outer(deviation, deviation)) * np.outer(scale, scale))])
 
-    models = seeds.groupBy("grp").applyInPandas(begin, _MODEL)
+    models = _stored(seeds.groupBy("grp").applyInPandas(begin, _MODEL))
     for _ in range(2):
         models = _concentrate(vectors, models, share)
-    models = materialize(models.groupBy("grp").agg(F.min_by(F.struct("start", "centre", "precision", "logdet"), F.struct("logdet", "start")).alias("m"))
-                         .select("grp", "m.*"))
+    models = _stored(models.groupBy("grp").agg(F.min_by(F.struct("n", "start", "centre", "precision", "logdet"), F.struct("logdet", "start")).alias("m"))
+                     .select("grp", "m.*"))
     for _ in range(steps - 2):
         models = _concentrate(vectors, models, share)
-    return vectors.join(materialize(models), "grp", "left").withColumn("distance", _distance()).drop("start", "centre", "precision", "logdet")
+    return vectors.join(models, "grp", "left").withColumn("distance", _distance()).drop("start", "centre", "precision", "logdet")
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", groups: tuple[str, ...] = ("lang", "source"),
@@ -152,8 +168,8 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     three-word windows.  Others are kept unless their distance lies beyond the
     ``1 - tail`` quantile.  The estimate leaves base failures out.  Groups
     under ``min_group`` rows are pooled by the first group column, then
-    altogether; a pool still smaller than that rejects nothing.  Null groups
-    are groups of their own; null texts are empty.
+    altogether; a pool still smaller than that is judged by the estimate of all
+    documents.  Null groups are groups of their own; null texts are empty.
     """
     keyed = docs.select(F.struct(F.col(id_col).alias("id"), *[F.col(g).cast("string").alias(f"g{i}") for i, g in enumerate(groups)]).alias("key"), text_col)
     stats = materialize(map_texts(keyed, "key", text_col, STATS_SCHEMA, lambda: text_statistics)
@@ -165,11 +181,13 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sound = named.where(~F.col("base_failed"))
     sizes = sound.groupBy("fine", "coarse").agg(F.count(F.lit(1)).alias("n"))
     small = sizes.where(F.col("n") < min_group).groupBy("coarse").agg(F.sum("n").alias("pooled"))
-    levels = sizes.join(small, "coarse", "left").select(
-        "fine", F.when(F.col("n") >= min_group, F.col("fine")).when(F.col("pooled") >= min_group, F.col("coarse")).otherwise("all").alias("grp"))
-    vectors = sound.join(levels, "fine").select("key", "x", "grp")
-    enough = vectors.groupBy("grp").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_group).select("grp")
-    far = mcd_outliers(materialize(vectors.join(enough, "grp", "left_semi"))).where(F.col("distance") > chi2_quantile(1 - tail))
+    levels = _stored(sizes.join(small, "coarse", "left").select(
+        "fine", "n", F.when(F.col("n") >= min_group, F.col("fine")).when(F.col("pooled") >= min_group, F.col("coarse")).otherwise("all").alias("own")))
+    left_over = levels.where("own = 'all'").agg(F.sum("n")).first()[0] or 0
+    # A row counts in its own pool, and in that of all documents if one is needed.
+    pools = F.array_distinct(F.array("own", F.lit("all"))) if 0 < left_over < min_group else F.array("own")
+    vectors = materialize(sound.join(levels.drop("n"), "fine").select("key", "x", "own", F.explode(pools).alias("grp")))
+    far = mcd_outliers(vectors).where((F.col("own") == F.col("grp")) & (F.col("distance") > distance_limit(F.col("n"), tail)))
     rejected = far.groupBy("key").agg(F.max("distance").alias("outlier_distance"))
     return stats.join(rejected, stats.key.eqNullSafe(rejected.key), "left").select(
         stats.key["id"].alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
