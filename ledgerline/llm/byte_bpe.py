@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import map_texts
+from ledgerline.llm.common import latest_model, map_texts
 
 # The split pattern that the rank files are made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -138,11 +138,6 @@ def decoder(ranks: dict[bytes, int]) -> Callable[[list[int]], bytes]:
     return lambda ids: b"".join(map(token, ids))
 
 
-@lru_cache(maxsize=1)  # workers outlive jobs: keep the latest only
-def _coder(ranks) -> ByteBpe:
-    return ByteBpe(ranks.value)
-
-
 @lru_cache(maxsize=1)  # workers outlive jobs: keep the latest only
 def _decoder(ranks) -> Callable[[list[int]], bytes]:
     return decoder(ranks.value)
@@ -156,7 +151,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def start():
-        ids = _coder(ranks).ids
+        ids = latest_model(ByteBpe, ranks).ids
         return lambda text: (ids(text),)
 
     return map_texts(docs, id_col, text_col, "tokens array<int>", start)

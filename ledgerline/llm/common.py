@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_latest: dict = {}
+
+
+def latest_model(build: Callable, data: Broadcast):
+    """What ``build`` makes of a broadcast value, remembered until a worker needs another model.
+
+    Workers outlive jobs, so models of earlier steps would add up.
+    """
+    if (build, data) not in _latest:
+        _latest.clear()
+        _latest[build, data] = build(data.value)
+    return _latest[build, data]
+
+
 def map_texts(docs: DataFrame, id_col: str, text_col: str, schema: str,
               score: Callable[[], Callable[[str], tuple]]) -> DataFrame:
     """Apply a function to every whole text; null counts as the empty text.

@@ -14,14 +14,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from functools import lru_cache
 
 import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import map_texts
+from ledgerline.llm.common import latest_model, map_texts
 
 WORDS = re.compile(r"\w+").findall
 GRAM = 5
@@ -122,9 +121,8 @@ def fit_toxicity(toxic: list[str], ordinary: list[str]) -> dict | None:
     return model | {"weights": _calibrate(x, np.array([1.0] * len(toxic) + [0.0] * len(ordinary))).tolist()}
 
 
-@lru_cache(maxsize=1)  # workers outlive jobs: keep the latest only
-def _ready(model) -> Distances:
-    return Distances(**{k: v for k, v in model.value.items() if k != "weights"})
+def _distances(model: dict) -> Distances:
+    return Distances(**{k: v for k, v in model.items() if k != "weights"})
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -155,7 +153,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1000, o
     def start():
         if model.value is None:
             return lambda text: (0.0,)
-        distances, weights = _ready(model), np.array(model.value["weights"])
+        distances, weights = latest_model(_distances, model), np.array(model.value["weights"])
         return lambda text: (float(1 / (1 + np.exp(-np.clip(np.dot([*distances.of(text), 1.0], weights), -30, 30)))),)
 
     return map_texts(docs, "doc_id", "text", "score double", start).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
