@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.ml.features import CATEGORICAL, NUMERIC
 from ledgerline.ml.jobs import read_test, read_train
-from ledgerline.session import checkpoint_dir
+from ledgerline.operators.running import running_sums
 
 
 def _values(df: DataFrame, columns: list[str], dtype: str, side: str) -> DataFrame:
@@ -26,20 +26,10 @@ def _counts(train: DataFrame, test: DataFrame, columns: list[str], dtype: str) -
 def greatest_gap(counts: DataFrame) -> DataFrame:
     """The greatest distance between the two distribution functions of each feature.
 
-    ``counts`` has ``feature``, ``value``, ``train`` and ``test``.  Values are range
-    partitioned, so that each task sums up its own stretch of them; the sums of
-    whole partitions, a row for each, tell where a stretch begins.
+    ``counts`` has ``feature``, ``value``, ``train`` and ``test``.
     """
-    checkpoint_dir(counts.sparkSession)
-    placed = counts.repartitionByRange("feature", "value").withColumn("_part", F.spark_partition_id()).checkpoint()
-    parts = placed.groupBy("feature", "_part").agg(F.sum("train").alias("train"), F.sum("test").alias("test"))
-    before = Window.partitionBy("feature").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("feature")
-    begins = parts.select("feature", "_part", *[F.coalesce(F.sum(s).over(before), F.lit(0)).alias(f"_{s}_before") for s in ("train", "test")],
-                          *[F.sum(s).over(whole).alias(f"_{s}_all") for s in ("train", "test")])
-    upto = Window.partitionBy("feature", "_part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    running = placed.select("feature", "_part", *[F.sum(s).over(upto).alias(s) for s in ("train", "test")]).join(F.broadcast(begins), ["feature", "_part"])
-    share = lambda s: (F.col(s) + F.col(f"_{s}_before")) / F.nullif(F.col(f"_{s}_all"), F.lit(0))
+    share = lambda s: F.col(f"{s}_upto") / F.nullif(F.col(f"{s}_all"), F.lit(0))
+    running = running_sums(counts, "feature", "value", ["train", "test"])
     return running.groupBy("feature").agg(F.max(F.abs(share("train") - share("test"))).alias("drift"))
 
 

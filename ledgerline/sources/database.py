@@ -14,10 +14,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline import specs
 from ledgerline.functions.columns import ntz
 from ledgerline.specs import EXTRACTED_AT, LANDED_AT
 
 DEFAULT_EXCLUDED = ("ErrorLog", "BuildVersion")
+# Database tables that land under a shorter name.
+SHORT_NAMES = {"SalesOrderHeader": "order_header", "SalesOrderDetail": "order_detail", "ProductModelProductDescription": "model_description"}
 
 
 @dataclass(frozen=True)
@@ -60,6 +63,17 @@ def key_bounds(spark: SparkSession, conn: Connection, table: str, column: str) -
     return int(row[0]), int(row[1])
 
 
+def landed_name(table: str) -> str:
+    """``SalesOrderHeader`` -> ``order_header``, the name under which the other jobs read it."""
+    return SHORT_NAMES.get(table, specs.snake_case(table))
+
+
+def with_declared_types(rows: DataFrame, table: str) -> DataFrame:
+    """Cast the columns that the landed table declares, as drivers return other integer and time types."""
+    spec = specs.BY_NAME.get(landed_name(table))
+    return rows if spec is None else rows.withColumns({c: F.col(c).cast(t) for c, t in spec.columns if c in rows.columns})
+
+
 def ingest_database(
     spark: SparkSession,
     conn: Connection,
@@ -95,15 +109,9 @@ def ingest_database(
             bounds = key_bounds(spark, conn, qualified, column)
             if bounds:
                 part = Partitioning(column, bounds[0], bounds[1] + 1, num_partitions)
-        df = read_jdbc(spark, conn, qualified, part).withColumn(EXTRACTED_AT, ntz(when))
         landed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        df = df.withColumn(LANDED_AT, ntz(landed))
-        df.write.mode("append").parquet(f"{dest_root.rstrip('/')}/src_{snake(table)}.parquet")
-        report.append((table, spark.read.parquet(f"{dest_root.rstrip('/')}/src_{snake(table)}.parquet")
-                       .filter(F.col(EXTRACTED_AT) == ntz(when)).count()))
+        rows = with_declared_types(read_jdbc(spark, conn, qualified, part), table)
+        path = f"{dest_root.rstrip('/')}/src_{landed_name(table)}.parquet"
+        rows.withColumn(EXTRACTED_AT, ntz(when)).withColumn(LANDED_AT, ntz(landed)).write.mode("append").parquet(path)
+        report.append((table, spark.read.parquet(path).filter(F.col(EXTRACTED_AT) == ntz(when)).count()))
     return spark.createDataFrame(report, "table_name string, row_count bigint")
-
-
-def snake(name: str) -> str:
-    import re
-    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
