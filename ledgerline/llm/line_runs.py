@@ -27,6 +27,20 @@ def _repeated(places: DataFrame, key: list[str]) -> DataFrame:
     return places.join(names, key)
 
 
+def _repeated_lines(lines: DataFrame, slices: int = 32) -> DataFrame:
+    """Name each line after the earliest equal one; drop lines that occur once.
+
+    A line that makes up over a thousandth of all repeated ones is looked up in several tasks.
+    """
+    key = ["high", "low"]
+    names = materialize(lines.groupBy(*key).agg(F.min(F.struct("doc_id", "pos")).alias("name"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    repeated = names.agg(F.sum("n")).first()[0] or 0
+    common = F.broadcast(names.where(F.col("n") > repeated / 1000).select(*key, F.lit(slices).alias("slices")))  # under 1000 rows
+    dealt = lines.join(common, key, "left").withColumn("slice", F.coalesce(F.pmod(F.xxhash64("doc_id", "pos"), "slices"), F.lit(0)).cast("int"))
+    copied = names.join(common, key, "left").select(*key, "name", F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1)).alias("slice"))
+    return dealt.join(copied, [*key, "slice"])
+
+
 def _shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
     """Shortest runs of at least ``min_words`` words, from each repeated line on and up to each.
 
@@ -55,7 +69,7 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line")).select(
         "doc_id", "pos", F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"), F.regexp_count("line", F.lit(WORD)).alias("words"))
-    level = materialize(_repeated(lines, ["high", "low"]).select("doc_id", "pos", "words", "name").dropDuplicates(["doc_id", "pos"]))
+    level = materialize(_repeated_lines(lines).select("doc_id", "pos", "words", "name").dropDuplicates(["doc_id", "pos"]))
     runs = materialize(_shortest_runs(level, min_words).withColumn("level", F.floor(F.log2("length") + 1e-9).cast("int")))
     deepest = runs.agg(F.max("level")).first()[0]
     copies = None
