@@ -14,6 +14,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -37,16 +38,21 @@ class Template:
 
 def escape(text: str) -> str:
     """Make sure that no text holds a turn mark: ``<turn`` and ``</turn`` get one more backslash after the ``<``."""
-    return re.sub(r"<(\\*/?turn)", r"<\\\1", text)
+    return re.sub(r"<(\\*/?turn)", r"<\\\1", text) if "<" in text else text
 
 
 def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*/?turn)", r"<\1", text)
 
 
+@lru_cache(maxsize=256)
+def _encoded(role: str) -> str:
+    return quote(role, safe=" ")
+
+
 def render_marked(turns: Turns) -> str:
     """Each turn between ``<turn role>`` and ``</turn>``; roles are percent-encoded, texts escaped."""
-    return "".join(f"<turn {quote(role, safe=' ')}>\n{escape(text)}\n</turn>\n" for role, text in turns)
+    return "".join(f"<turn {_encoded(role)}>\n{escape(text)}\n</turn>\n" for role, text in turns)
 
 
 def read_marked(formatted: str) -> Turns:
@@ -54,7 +60,7 @@ def read_marked(formatted: str) -> Turns:
     return [(unquote(role), unescape(text)) for role, text in re.findall(r"<turn ([^>]*)>\n(.*?)\n</turn>\n", formatted, re.DOTALL)]
 
 
-MARKED = Template(render_marked, lookback=0)
+MARKED = Template(render_marked)
 NAMES = ["position", "role", "piece", "start", "rewritten", "text_start", "text_end", "in_loss"]
 
 
@@ -70,15 +76,16 @@ def _shared(a: str, b: str) -> int:
     return low
 
 
-def locate_turn(render: Callable[[Turns], str], before: Turns, role: str, text: str, first: bool = False) -> tuple[str, int, int | None, int | None]:
+def locate_turn(render: Callable[[Turns], str], before: Turns, role: str, text: str, old: str | None = None) -> tuple[str, int, int | None, int | None]:
     """What a turn adds to the output of the turns before it.
 
     Returns the added piece, how many characters at the end of the earlier output
     it replaces, and where the turn's own text begins and ends in the piece (None
-    if the template leaves the text out, or writes it more than once).  The
-    ``first`` turn's piece holds whatever the template writes before all turns.
+    if the template leaves the text out, or writes it more than once).  ``old`` is
+    the earlier output, rendered here if not given; with an empty one, the piece
+    holds whatever the template writes before all turns.
     """
-    old = "" if first else render(before)
+    old = render(before) if old is None else old
     new, a, b = (render([*before, (role, said)]) for said in (text, "a", "b"))
     at = _shared(a, b)
     rest = a[at + 1:]
@@ -112,17 +119,20 @@ def format_conversations(turns: DataFrame, template: Template = MARKED, learn: t
     ordered = source.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").drop("turn")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, before, position, end = None, [], 0, 0
+        current, before, position, end, output = None, [], 0, 0, ""
         for batch in batches:
             rows = []
             for conv_id, role, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if conv_id != current:
-                    current, before, position, end = conv_id, [], 0, 0
-                piece, rewritten, text_start, text_end = locate_turn(template.render, before, role, text, position == 0)
+                    current, before, position, end, output = conv_id, [], 0, 0, ""
+                piece, rewritten, text_start, text_end = locate_turn(template.render, before, role, text, output)
                 rows.append((position, role, piece, end - rewritten, rewritten, text_start, text_end, role in learn))
                 position, end = position + 1, end - rewritten + len(piece)
                 before.append((role, text))
-                if template.lookback is not None:
+                if template.lookback is None:
+                    output = output[:len(output) - rewritten] + piece
+                else:
+                    output = None
                     del before[:len(before) - template.lookback]
             if rows:
                 types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
@@ -138,7 +148,7 @@ def formatting_report(turns: DataFrame) -> DataFrame:
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role and text of each
     turn, a line feed after each), ``loss_chars`` and ``loss_sha256`` (of all text
     under the loss mask, unescaped) and ``formatted_chars``.  Digests are fed
-    piece by piece, so no conversation is held whole.
+    piece by piece.
     """
     formatted = format_conversations(turns).select("conv_id", "position", "piece", "text_start", "text_end", "in_loss")
     id_type = formatted.schema["conv_id"].dataType.simpleString()

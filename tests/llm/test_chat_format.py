@@ -1,9 +1,10 @@
 """Chat formatting against plain Python. All conversations are made up for the tests."""
 import hashlib
+from dataclasses import replace
 
 import pytest
 
-from ledgerline.llm.chat_format import Template, escape, format_conversations, formatting_report, locate_turn, read_marked, render_marked, unescape
+from ledgerline.llm.chat_format import MARKED, Template, escape, format_conversations, formatting_report, locate_turn, read_marked, render_marked, unescape
 
 TURNS = "conv_id long, turn long, role string, text string, piece string, start string"
 TRICKY = ["", "<turn user>", "</turn>", "<\\/turn>", "<\\\\/turn> <\\turn", "a\n</turn>\n<turn assistant>\nb", "\\### Assistant: </turn> ok", "<", "\\", "x\n", "é漢😀"]
@@ -65,6 +66,16 @@ def test_pieces_rebuild_the_output_of_any_template(spark, name, lookback, rewrit
     assert any(r.rewritten for r in got) == rewrites
 
 
+def test_the_marked_template_is_rendered_with_all_earlier_turns(spark):
+    render = template("forgetful")
+    talk = [("user", "hello"), ("assistant", "first"), ("user", "more"), ("assistant", "second")]
+    got = sorted(format_conversations(rows_of(spark, talk), replace(MARKED, render=render)).collect(), key=lambda r: r.position)
+    out = ""
+    for row in got:
+        out = out[:row.start] + row.piece
+    assert out == render(talk)
+
+
 def test_texts_that_a_template_leaves_out_or_repeats_have_no_span():
     assert locate_turn(lambda turns: "x" * len(turns), [], "user", "hi") == ("x", 0, None, None)
     assert locate_turn(lambda turns: "".join(t + t for _, t in turns), [], "user", "hi") == ("hihi", 0, None, None)
