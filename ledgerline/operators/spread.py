@@ -14,12 +14,13 @@ def join_spread(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, sl
     Keys that hold more than a thousandth of all rows, fewer than a thousand,
     are dealt into ``slices`` by a hash of the column ``spread_by``, and their
     lookup rows are copied to every slice.  ``counted`` may name a cheaper table
-    with the same keys to count them in.
+    with the same keys to count them in.  A ``lookup`` that Spark knows to be small
+    is broadcast, and ``rows`` then stay partitioned as they are.
     """
     counted = rows if counted is None else counted
     counts = counted.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counted.count()
-    hot = counts.where(F.col("_n") > total / MOST_HOT_KEYS).select(key, F.lit(slices).alias("_slices"))
-    dealt = rows.join(F.broadcast(hot), key, "left").withColumn("_slice", F.coalesce(F.pmod(F.xxhash64(spread_by), F.col("_slices")), F.lit(0)).cast("int"))
-    copied = lookup.join(F.broadcast(hot), key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)))
-    return dealt.drop("_slices").join(copied.drop("_slices"), [key, "_slice"], "left").drop("_slice")
+    hot = F.col(key).isin([r[0] for r in counts.where(F.col("_n") > total / MOST_HOT_KEYS).select(key).collect()])
+    dealt = rows.withColumn("_slice", F.when(hot, F.pmod(F.xxhash64(spread_by), F.lit(slices))).otherwise(0).cast("int"))
+    copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.when(hot, slices - 1).otherwise(0))))
+    return dealt.join(copied, [key, "_slice"], "left").drop("_slice")

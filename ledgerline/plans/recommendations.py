@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.spread import join_spread
 from ledgerline.plans.baskets import product_pairs
 from ledgerline.plans.reports import bronze, latest_sql
+from ledgerline.session import scratch_path
 
 
 def recommend_products(lines: DataFrame, headers: DataFrame, products: DataFrame, best: int = 5) -> DataFrame:
@@ -16,7 +17,9 @@ def recommend_products(lines: DataFrame, headers: DataFrame, products: DataFrame
     Confidence is the share of an owned product's baskets that also hold the
     other one, in whole millionths, so that sums are exact.  Each product's
     partners form one row, no longer than the catalogue, which the owners of a
-    popular product look up in several tasks.
+    popular product look up in several tasks.  They are written first, so that
+    Spark knows their size: while it can broadcast them, a customer's products stay
+    together and their many offers are summed where they arise.
     """
     bought = lines.join(headers.select("SalesOrderID", "CustomerID"), "SalesOrderID").select("SalesOrderID", "CustomerID", "ProductID")
     pairs = product_pairs(bought)
@@ -25,10 +28,12 @@ def recommend_products(lines: DataFrame, headers: DataFrame, products: DataFrame
     on_sale = products.where("SellEndDate is null and DiscontinuedDate is null").select(F.col("ProductID").alias("product_id")).distinct()
     partners = both.select("orders_together", "d.*").join(on_sale, "product_id").groupBy("owned").agg(F.collect_list(F.struct(
         "product_id", F.expr("(2000000 * orders_together + baskets) div (2 * baskets)").alias("millionths"))).alias("partners"))
-    owns = bought.where("CustomerID is not null").select(F.col("CustomerID").alias("customer_id"), F.col("ProductID").alias("owned")).distinct()
+    spark, path = lines.sparkSession, scratch_path(lines.sparkSession, "partners")
+    partners.write.parquet(path)
+    owns = bought.where("CustomerID is not null").select(F.col("CustomerID").alias("customer_id"), F.col("ProductID").alias("owned")).distinct().repartition("customer_id")
     # An owned product adds a row without a score, which rules it out.
     itself = F.array(F.struct(F.col("owned").alias("product_id"), F.lit(None).cast("long").alias("millionths")))
-    offers = join_spread(owns, partners, "owned", "customer_id").select("customer_id", F.inline(F.concat(itself, F.coalesce("partners", F.array()))))
+    offers = join_spread(owns, spark.read.parquet(path), "owned", "customer_id").select("customer_id", F.inline(F.concat(itself, F.coalesce("partners", F.array()))))
     scored = offers.groupBy("customer_id", "product_id").agg(F.sum("millionths").alias("millionths"), F.max(F.col("millionths").isNull()).alias("owned")).where("not owned")
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("millionths"), "product_id")
     return scored.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= best).select(

@@ -35,3 +35,8 @@ def test_components_of_chains_and_stars(spark):
 def test_recommendations_match_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(recommendations.run_customer_recommendations(spark, root), root, recommendations.CUSTOMER_RECOMMENDATIONS_SQL)
+
+
+def test_offers_are_summed_where_a_customer_is(spark, tiny):
+    plan = recommendations.run_customer_recommendations(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate inline")]
