@@ -134,6 +134,10 @@ def test_cross_validation(spark, sf001):
     assert math.isclose(cv[0].accuracy, sum(cv[f].accuracy for f in range(1, 6)) / 5) and cv[0].accuracy >= 0.72
 
 
+def test_trees_remember_the_node_of_each_row():
+    assert TR.tree(maxDepth=30).getCacheNodeIds() and TR.tree().getMaxDepth() == 3
+
+
 def test_tuning_and_registry(spark, sf001, train, workdir):
     trials = TR.tune(train, n_trials=6, seed=7)
     rows = trials.collect()
