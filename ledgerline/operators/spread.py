@@ -20,7 +20,9 @@ def join_spread(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, sl
     counted = rows if counted is None else counted
     counts = counted.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counted.count()
-    hot = F.col(key).isin([r[0] for r in counts.where(F.col("_n") > total / MOST_HOT_KEYS).select(key).collect()])
+    # Hashes stand for keys of any type; both sides hash the type that ``rows`` has.
+    code = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    hot = code.isin([r[0] for r in counts.where(F.col("_n") > total / MOST_HOT_KEYS).select(code).collect()])
     dealt = rows.withColumn("_slice", F.when(hot, F.pmod(F.xxhash64(spread_by), F.lit(slices))).otherwise(0).cast("int"))
     copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.when(hot, slices - 1).otherwise(0))))
     return dealt.join(copied, [key, "_slice"], "left").drop("_slice")

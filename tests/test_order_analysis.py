@@ -43,6 +43,15 @@ def test_spread_join_equals_a_left_join(spark, monkeypatch):
     assert sorted(got.collect(), key=str) == sorted(rows.join(lookup, "k", "left").select("id", "k", "v").collect(), key=str)
 
 
+def test_spread_join_of_keys_with_fields_and_of_unequal_types(spark):
+    rows = spark.range(90).select("id", F.struct(F.lit("a").alias("kind"), (F.col("id") % 3).alias("n")).alias("k"), (F.col("id") % 3).cast("int").alias("i"))
+    lookup = spark.range(2).select(F.struct(F.lit("a").alias("kind"), F.col("id").alias("n")).alias("k"), F.col("id").alias("i"), (F.col("id") * 2).alias("v"))
+    want = {i: i % 3 * 2 if i % 3 < 2 else None for i in range(90)}
+    for key in ("k", "i"):
+        got = spread.join_spread(rows.select("id", key), lookup.select(key, "v"), key, "id").collect()
+        assert len(got) == 90 and {r.id: r.v for r in got} == want
+
+
 def test_a_line_that_changes_month_is_removed_and_added(spark):
     line = lambda t, detail, total: (1, detail, Decimal(total), t)
     lines = spark.createDataFrame([line(SEP, 1, "10"), line(OCT, 1, "12"), line(NOV, 1, "12"), line(SEP, 2, "5"), line(NOV, 2, "6"), line(NOV, 3, "1")],
