@@ -5,10 +5,11 @@ import os
 
 import pytest
 from oracle import duck
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from ledgerline.ml import features as FE
-from ledgerline.ml import jobs, registry
+from ledgerline.ml import jobs, registry, tree_search
 from ledgerline.ml import tree as TR
 
 
@@ -156,6 +157,22 @@ def test_tuning_and_registry(spark, sf001, train, workdir):
     assert sorted(TR.score(model, test).collect()) == sorted(TR.score(fitted, test).collect())
 
 
+@pytest.mark.parametrize("group_rows, cells", [(100_000, 4_000_000), (150, 9_000)])
+def test_trees_grown_together_predict_like_trees_fitted_one_by_one(spark, train, monkeypatch, group_rows, cells):
+    monkeypatch.setattr(tree_search, "GROUP_ROWS", group_rows)
+    monkeypatch.setattr(tree_search, "CELLS_AT_ONCE", cells)
+    parts = TR._prepared_folds(TR.stratified_folds(train, 2).cache(), 2)
+    held = [fit.withColumn("held", F.lit(False)).unionByName(own.withColumn("held", F.lit(True))).withColumn(FE.ID, F.monotonically_increasing_id())
+            for fit, own in parts.values()]
+    wanted = {(3, 10), (30, 1), (12, 40), (4, 100_000)}
+    right = tree_search.rightly_predicted([tree_search.binned(rows, f, TR.LABEL_INDEX, "held") for f, rows in enumerate(held)], wanted)
+    p = vector_to_array("probability")
+    for f, (fit, own) in enumerate(parts.values()):
+        for depth, leaf in wanted:
+            scored = TR.tree(maxDepth=depth, minInstancesPerNode=leaf).fit(fit).transform(own)
+            assert right[depth, leaf, f] == scored.where(F.when(p[1] > p[0], 1.0).otherwise(0.0) == F.col(TR.LABEL_INDEX)).count(), (depth, leaf, f)
+
+
 def test_export_predictions_csv(spark, sf001, workdir):
     path = f"{workdir}/pred"
     scored = jobs.TR.score(jobs.TR.fit_model(jobs.read_train(spark, sf001)), jobs.read_test(spark, sf001))
