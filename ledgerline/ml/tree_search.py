@@ -87,6 +87,9 @@ def split_nodes(trees: Trees, nodes: Nodes, counts: np.ndarray, depth: int) -> t
     gain = np.zeros(smaller.shape)
     total = whole[:, FIT].sum(-1)[node]
     one, two = left[node, at][:, FIT], right[node, at][:, FIT]
+    # Spark puts the value of a 0/1 feature that has fewer rows of label 1 first; sums then round alike, and equal gains stay equal.
+    turned = ((trees.feature_of[at] >= len(NUMERIC)) & (one[:, 1] > two[:, 1]))[:, None]
+    one, two = np.where(turned, two, one), np.where(turned, one, two)
     gain[node, at] = _entropy(whole[:, FIT][node]) - one.sum(-1) / total * _entropy(one) - two.sum(-1) / total * _entropy(two)
 
     found = []
