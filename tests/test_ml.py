@@ -5,6 +5,7 @@ import os
 
 import pytest
 from oracle import duck
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -139,6 +140,13 @@ def test_trees_remember_the_node_of_each_row():
     assert TR.tree(maxDepth=30).getCacheNodeIds() and TR.tree().getMaxDepth() == 3
 
 
+def test_rows_are_prepared_once_for_the_tree(train, monkeypatch):
+    kept, fit = [], DecisionTreeClassifier.fit
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", lambda self, rows, *more: kept.append(rows.is_cached) or fit(self, rows, *more))
+    TR.fit_model(train)
+    assert kept == [True]
+
+
 def test_tuning_and_registry(spark, sf001, train, workdir):
     trials = TR.tune(train, n_trials=6, seed=7)
     rows = trials.collect()
