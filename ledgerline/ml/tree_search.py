@@ -139,7 +139,8 @@ def count(codes: np.ndarray, kind: np.ndarray, row: np.ndarray, node: np.ndarray
     total = np.zeros(nodes * bins * 4, np.int64)
     step = max(1, CELLS_AT_ONCE // codes.shape[1])
     for here in (slice(i, i + step) for i in range(0, len(row), step)):
-        keys = (node[here, None] * bins + codes[row[here]]) * 4 + kind[row[here]][:, None]
+        keys = codes[row[here]] * np.int64(4)
+        keys += (node[here] * bins * 4 + kind[row[here]])[:, None]
         total += np.bincount(keys.ravel(), minlength=len(total))
     return total.reshape(nodes, bins, 4)
 
