@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import differs, differs_cols, ntz
 from ledgerline.operators.keys import assign_keys
+from ledgerline.session import scratch_path
+from ledgerline.sources.files import write_table
 from ledgerline.specs import EXTRACTED_AT
 
 VALID_FROM = "_tf_valid_from"
@@ -164,34 +166,33 @@ def scd2_merge(
             raise ValueError("snapshot keys must be unique and not NULL")
 
     ts = ntz(load_ts)
-    closed = history.filter(F.col(VALID_TO).isNotNull())
     open_rows = current(history)
     cur = open_rows.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in open_rows.columns if c not in keys], F.lit(True).alias("_in_old"))
     new = snapshot.select(*keys, *[F.col(v).alias(f"_n_{v}") for v in values], F.lit(True).alias("_in_new"))
-    j = cur.join(new, keys, "full_outer").checkpoint()  # materialised once: both outputs read it, and the plan stays flat
+    j = cur.join(new, keys, "full_outer")
     in_old = F.coalesce(F.col("_in_old"), F.lit(False))
     in_new = F.coalesce(F.col("_in_new"), F.lit(False))
     changed = in_old & in_new & differs_cols(values, "_o_", "_n_", null_safe)
     close_now = (in_old & ~in_new & F.lit(close_missing)) | changed
     open_now = (in_new & ~in_old) | changed
+    # Only versions that close or open are written here; all others go straight from the old history to the new one.
+    moved = j.withColumns({"_close": close_now, "_open": open_now}).filter("_close OR _open")
+    moved = write_table(moved, scratch_path(history.sparkSession, "changed_versions"))
 
-    old_cols = [c for c in history.columns]
-    kept = j.filter(in_old).select(
-        *[
-            F.col(c) if c in keys
-            else (F.when(close_now, ts).otherwise(F.col(f"_o_{c}")).alias(c) if c in (VALID_TO, UPDATED)
-                  else F.col(f"_o_{c}").alias(c))
-            for c in old_cols
-        ]
+    old_cols = history.columns
+    ended = moved.filter("_close").select(
+        *[F.col(c) if c in keys else ts.alias(c) if c in (VALID_TO, UPDATED) else F.col(f"_o_{c}").alias(c) for c in old_cols]
     )
-    opened = j.filter(open_now).select(
-        *keys,
-        *[F.col(f"_n_{v}").alias(v) for v in values],
-        ts.alias(VALID_FROM),
-        F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
-        ts.alias(CREATED),
-        ts.alias(UPDATED),
-    )
-    opened = assign_keys(opened, list(keys), HISTORY_ID, top_id)
-    return closed.unionByName(kept).unionByName(opened.select(*old_cols))
+    kept = history.join(ended.select(HISTORY_ID), HISTORY_ID, "left_anti")
+    opened = assign_keys(_opened(moved.filter("_open"), keys, {v: F.col(f"_n_{v}") for v in values}, ts), list(keys), HISTORY_ID, top_id)
+    return kept.select(*old_cols).unionByName(ended).unionByName(opened.select(*old_cols))
+
+
+def _opened(rows: DataFrame, keys: list[str], values: dict, ts) -> DataFrame:
+    return rows.select(*keys, *[c.alias(v) for v, c in values.items()], ts.alias(VALID_FROM), F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
+                       ts.alias(CREATED), ts.alias(UPDATED))
+
 
+def scd2_start(snapshot: DataFrame, keys: list[str], values: list[str], load_ts: dt.datetime) -> DataFrame:
+    """The history after its first load: one open version per row of the snapshot, whose keys are unique."""
+    return with_history_ids(_opened(snapshot, keys, {v: F.col(v) for v in values}, ntz(load_ts)), keys)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import differs, differs_cols, ntz
 from ledgerline.operators.history import CREATED, UPDATED
 from ledgerline.operators.keys import assign_keys, max_key
+from ledgerline.session import scratch_path
+from ledgerline.sources.files import write_table
 
 LOAD_TIME = "_load_t"
 UNKNOWN_KEY = -9
@@ -64,29 +66,35 @@ def scd1_upsert(
     carried over as is.  New rows take ids above the highest in use, in key order.
     """
     ts = ntz(load_ts)
-    unknown = target.filter(F.col(id_col) < 0)
     real = target.filter(F.col(id_col) >= 0)
     old = real.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in real.columns if c not in keys], F.lit(True).alias("_in_old"))
-    new = staged.select(*keys, *[F.col(v).alias(f"_n_{v}") for v in values], F.lit(True).alias("_in_new"))
-    j = old.join(new, keys, "full_outer").checkpoint()  # materialised once: both outputs read it, and the plan stays flat
-    in_old = F.coalesce(F.col("_in_old"), F.lit(False))
-    in_new = F.coalesce(F.col("_in_new"), F.lit(False))
-    changed = in_old & in_new & differs_cols(values, "_o_", "_n_", null_safe)
+    new = staged.select(*keys, *[F.col(v).alias(f"_n_{v}") for v in values])
+    j = new.join(old, keys, "left")
+    # Only new and changed rows are written here; all others go straight from the old table to the new one.
+    moved = j.filter(F.col("_in_old").isNull() | differs_cols(values, "_o_", "_n_", null_safe))
+    moved = write_table(moved, scratch_path(target.sparkSession, "changed_rows"))
     cols = target.columns
-    kept = j.filter(in_old).select(
+    changed = moved.filter("_in_old").select(
         *[
             F.col(c) if c in keys
-            else F.when(changed, F.col(f"_n_{c}")).otherwise(F.col(f"_o_{c}")).alias(c) if c in values
-            else F.when(changed, ts).otherwise(F.col(f"_o_{c}")).alias(c) if c == UPDATED
+            else F.col(f"_n_{c}").alias(c) if c in values
+            else ts.alias(c) if c == UPDATED
             else F.col(f"_o_{c}").alias(c)
             for c in cols
         ]
     )
-    inserted = j.filter(in_new & ~in_old).select(
+    kept = target.join(changed.select(id_col), id_col, "left_anti")
+    inserted = moved.filter("_in_old IS NULL").select(
         *keys, *[F.col(f"_n_{v}").alias(v) for v in values], ts.alias(CREATED), ts.alias(UPDATED)
     )
     inserted = assign_keys(inserted, list(keys), id_col, max_key(target, id_col))
-    return unknown.unionByName(kept).unionByName(inserted.select(*cols))
+    return kept.select(*cols).unionByName(changed).unionByName(inserted.select(*cols))
+
+
+def scd1_start(staged: DataFrame, keys: list[str], values: list[str], id_col: str, load_ts: dt.datetime) -> DataFrame:
+    """The table after its first load, whose keys are unique."""
+    ts = ntz(load_ts)
+    return with_table_ids(staged.select(*keys, *values, ts.alias(CREATED), ts.alias(UPDATED)), keys, id_col)
 
 
 def unknown_row(template: DataFrame, id_col: str, natural_key: str, stamp, overrides: dict | None = None) -> DataFrame:

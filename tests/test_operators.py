@@ -1,11 +1,14 @@
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import cast_or, date_key, ntz, trim_columns
+from ledgerline.operators.history import scd2_merge, scd2_start
 from ledgerline.operators.keys import assign_keys
 from ledgerline.operators.rows import delete_where, diff, lookup_key, update_where
-from ledgerline.operators.type1 import scd1_upsert, type1_fold, with_table_ids
+from ledgerline.operators.type1 import scd1_start, scd1_upsert, type1_fold, with_table_ids
+from ledgerline.session import checkpoint_dir
 
 
 def test_update_and_delete_where(spark):
@@ -69,3 +72,19 @@ def test_fold_equals_upserts(spark):
         else:
             table = scd1_upsert(table, load, ["k"], ["v"], "id", t).checkpoint()
     assert {r.k: (r.id, r.v, r._tf_create_date, r._tf_update_date) for r in table.collect()} == got
+
+
+def test_merging_a_load_stores_only_changed_rows_on_the_way(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    first, second = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    rows = spark.range(50_000).select(F.col("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v")).localCheckpoint()
+    changed = rows.where("k > 0").withColumn("v", F.when(F.col("k") == 7, "new").otherwise(F.col("v")))
+    history = scd2_start(rows, ["k"], ["v"], first).localCheckpoint()
+    table = scd1_start(rows, ["k"], ["v"], "id", first).localCheckpoint()
+    before = stored()
+    merged = scd2_merge(history, changed, ["k"], ["v"], second)
+    upserted = scd1_upsert(table, changed, ["k"], ["v"], "id", second)
+    assert stored() - before < 100_000  # all rows take megabytes
+    assert merged.count() == 50_001 and merged.where("_tf_valid_to IS NULL").count() == 49_999
+    assert upserted.count() == 50_000 and upserted.where("v = 'new'").select("k", "id").collect() == [(7, 8)]
