@@ -338,20 +338,25 @@ SALES_VALUES = ["_tf_dim_calendar_id", "_tf_dim_customer_id", "_tf_dim_geography
 LINE_KEYS = ["sales_order_id", "sales_order_detail_id"]
 
 
-def fact_sales(loads: Loads, customer: DataFrame, geography: DataFrame, finish=None) -> DataFrame:
-    staged = _sales_staging(loads, customer, geography)
+def order_lines(loads: Loads, dims: Dims) -> DataFrame:
+    """Order lines with the keys of their header; both sales facts can be built from them."""
+    orders = _key_map(dims.order, "_tf_dim_order_id", "order_order_id").select(
+        F.col("_nk").alias("sales_order_id"), F.col("_dk").alias("_order_key"))
+    return _sales_staging(loads, dims.customer, dims.geography, orders)
+
+
+def fact_sales(loads: Loads, customer: DataFrame, geography: DataFrame, finish=None, lines: DataFrame | None = None) -> DataFrame:
+    staged = _sales_staging(loads, customer, geography) if lines is None else lines
     return _finish(staged, LINE_KEYS, SALES_VALUES, "_tf_fact_sales_id", finish)
 
 
-def fact_sales_detail(loads: Loads, dims: Dims, finish=None) -> DataFrame:
-    orders = _key_map(dims.order, "_tf_dim_order_id", "order_order_id").select(
-        F.col("_nk").alias("sales_order_id"), F.col("_dk").alias("_order_key"))
+def fact_sales_detail(loads: Loads, dims: Dims, finish=None, lines: DataFrame | None = None) -> DataFrame:
     products = _present_keys(loads.rows("product"), "product_id", _key_map(dims.product, "_tf_dim_product_id", "prod_product_id"),
                              "_prod_key", "product_id")
     # Written first, the product keys have a known size: Spark broadcasts them while they are small, and the lines stay in place.
     products = write_table(products, scratch_path(loads.spark, "product_keys"))
     staged = (
-        _sales_staging(loads, dims.customer, dims.geography, orders)
+        (order_lines(loads, dims) if lines is None else lines)
         .join(products, ["product_id", LOAD_TIME], "left")
         .withColumn("_tf_dim_order_id", F.when(F.col("_has_header"), F.col("_order_key")).otherwise(F.lit(UNKNOWN_KEY)).cast("bigint"))
         .withColumn("_tf_dim_product_id", F.coalesce("_prod_key", F.lit(UNKNOWN_KEY)).cast("bigint"))

@@ -36,13 +36,13 @@ from pyspark.sql import functions as F
 
 from ledgerline import specs
 from ledgerline.functions.columns import ntz
-from ledgerline.operators.history import CREATED, UPDATED, current, scd2_from_extracts, scd2_merge, with_history_ids
-from ledgerline.operators.type1 import LOAD_TIME, scd1_upsert
+from ledgerline.operators.history import CREATED, UPDATED, current, scd2_from_extracts, scd2_merge, scd2_start, with_history_ids
+from ledgerline.operators.type1 import LOAD_TIME, scd1_start, scd1_upsert
 from ledgerline.plans import gold
 from ledgerline.plans.bronze import layer_schemas
 from ledgerline.session import run_concurrently, scratch_path
 from ledgerline.sources.files import write_table
-from ledgerline.sources.landed import latest_extract, read_landed
+from ledgerline.sources.landed import extract_rows, latest_extract, read_landed
 from ledgerline.sources.paths import path_exists
 from ledgerline.specs import EXTRACTED_AT, LANDED_AT
 
@@ -62,7 +62,8 @@ def check_unique(df: DataFrame, keys: list[str], name: str) -> None:
 
 
 def check_resolvable(fact: DataFrame, column: str, dim: DataFrame, dim_key: str, name: str) -> None:
-    if fact.join(dim.select(F.col(dim_key).alias(column)), column, "left_anti").filter(F.col(column).isNotNull()).limit(1).count():
+    used = fact.select(column).filter(F.col(column).isNotNull()).distinct()
+    if used.join(dim.select(F.col(dim_key).alias(column)), column, "left_anti").limit(1).count():
         raise ValueError(f"{name}.{column} points at no row of its dimension")
 
 
@@ -175,7 +176,14 @@ def _check_committed(spark: SparkSession, landed_root: str, log: list, landed: l
 def apply_load(spark: SparkSession, landed_root: str, warehouse_root: str, t, number: int, previous: dict[str, DataFrame] | None, first_load) -> None:
     """Build every table after the load at ``t`` from the previous version and write them to load folder ``number``."""
     out = f"{warehouse_root}/loads/{number}"
-    loads = gold.Loads(spark, landed_root, at=t, first_load=first_load)
+
+    def extract(spec):
+        landed = read_landed(spark, landed_root, spec).filter(F.col(EXTRACTED_AT) == ntz(t)).repartition(*spec.keys)
+        return lambda: write_table(extract_rows(landed, spec.keys).drop(EXTRACTED_AT), scratch_path(spark, spec.name))
+
+    # Histories, dimensions and facts all read these copies: each extract is deduplicated once.
+    extracts = run_concurrently({spec.name: extract(spec) for spec in specs.SOURCES})
+    loads = gold.Loads(spark, landed_root, at=t, first_load=first_load, snapshots=extracts)
 
     def prev(name):
         return previous[name] if previous else None
@@ -188,22 +196,19 @@ def apply_load(spark: SparkSession, landed_root: str, warehouse_root: str, t, nu
             snap = loads.rows(spec.name).drop(LOAD_TIME)
             old = prev(spec.silver)
             if old is None:
-                rows = snap.withColumn(EXTRACTED_AT, ntz(t))
-                new = with_history_ids(scd2_from_extracts(rows, spec.silver_keys, spec.silver_values), spec.silver_keys)
+                new = scd2_start(snap, spec.silver_keys, spec.silver_values, t)
             else:
                 # the snapshot is deduplicated on its key, so it needs no second uniqueness pass
                 new = scd2_merge(old, snap, spec.silver_keys, spec.silver_values, t, validate=False)
-            write_table(new, f"{out}/{spec.silver}")
+            return write_table(new, f"{out}/{spec.silver}")
         return run
 
-    run_concurrently({spec.silver: silver_load(spec) for spec in specs.SOURCES})
-
     def finish_for(name):
         old = prev(name)
-        if old is None:
-            return None
 
         def upsert(staged, keys, values, id_col):
+            if old is None:
+                return scd1_start(staged, keys, values, id_col, t)
             return scd1_upsert(old, staged.drop(LOAD_TIME), keys, values, id_col, t)
         return upsert
 
@@ -211,14 +216,16 @@ def apply_load(spark: SparkSession, landed_root: str, warehouse_root: str, t, nu
         "dim_geography": gold.dim_geography, "dim_customer": gold.dim_customer, "dim_address": gold.dim_address,
         "dim_order": gold.dim_order, "dim_product": gold.dim_product, "dim_product_category": gold.dim_product_category,
     }
-    dims_out = run_concurrently({
+    built = run_concurrently({spec.silver: silver_load(spec) for spec in specs.SOURCES} | {
         n: (lambda n=n, build=build: write_table(build(loads, finish_for(n)), f"{out}/{n}")) for n, build in dim_builds.items()
     })
+    dims_out = {n: built[n] for n in dim_builds}
     dims = gold.Dims(dims_out["dim_customer"], dims_out["dim_geography"], dims_out["dim_address"], dims_out["dim_order"],
                      dims_out["dim_product"])
+    lines = write_table(gold.order_lines(loads, dims), scratch_path(spark, "order_lines"))
     fact_builds = {
-        "fact_sales": lambda: gold.fact_sales(loads, dims.customer, dims.geography, finish_for("fact_sales")),
-        "fact_sales_detail": lambda: gold.fact_sales_detail(loads, dims, finish_for("fact_sales_detail")),
+        "fact_sales": lambda: gold.fact_sales(loads, dims.customer, dims.geography, finish_for("fact_sales"), lines),
+        "fact_sales_detail": lambda: gold.fact_sales_detail(loads, dims, finish_for("fact_sales_detail"), lines),
         "fact_shipping": lambda: gold.fact_shipping(loads, dims.order, dims.address, finish_for("fact_shipping")),
         "fact_product": lambda: gold.fact_product(loads, dims.product, finish_for("fact_product")),
     }
